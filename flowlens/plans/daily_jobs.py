@@ -51,9 +51,9 @@ def daily_aggregates_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.select("direction", "account", "window_start", "window_end", "mean", "stddev", "skewness", "kurtosis")
 
 
-def daily_aggregates_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The daily roll-up log merged into a table keyed by direction, account and
-    day, where a re-emitted day replaces its earlier value."""
+def daily_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Complete daily roll-up records, one per log position, keyed by direction,
+    account and day start."""
     log = logs.daily_aggregates(spark, data_dir)
     for c in VALUES:
         log = log.filter(F.col(c).isNotNull())
@@ -65,7 +65,13 @@ def daily_aggregates_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
         *VALUES,
         "log_offset",
     ).filter(F.col("direction").isNotNull())
-    return revisions.merge_daily(None, batch)
+    return batch
+
+
+def daily_aggregates_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily roll-up log merged into a table keyed by direction, account and
+    day, where a re-emitted day replaces its earlier value."""
+    return revisions.merge_daily(None, daily_batch(spark, data_dir))
 
 
 DAILY_GRACE_MS = T.MS_PER_DAY
