@@ -26,7 +26,8 @@ DEMO_FRAME, DEMO_OVERLAP = 10, 9
 def latest_history_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compact the history log to the newest revision of each topic, account
     and window; the row is kept unchanged, a null or empty list included."""
-    return revisions.latest_revisions(logs.history_revisions(spark, data_dir), KEY)
+    newest = revisions.latest_revisions(logs.history_revisions(spark, data_dir), KEY)
+    return newest.select(*KEY, "window_end", "history", "log_partition", "log_offset", "ingest_ts")
 
 
 def _newest(spark, data_dir, topics) -> DataFrame:

@@ -247,3 +247,62 @@ FROM seq
 WHERE prev_offset IS NOT NULL
   AND (len(cur) < len(prev) OR list_slice(cur, 1, len(prev)) IS DISTINCT FROM prev)
 """
+
+
+def _leg_histories(period_ms: int, window_ms: int, direction: str | None) -> str:
+    keep = "" if direction is None else f"AND direction = '{direction}'"
+    dir_col = "direction, " if direction is None else ""
+    return f"""{_LEG_LOG},
+periods AS (
+  SELECT direction, account, ev // {period_ms} * {period_ms} AS p, sum(amount) AS total, count(*) AS txn_count,
+         max(ts_ms) AS last_ms
+  FROM legs WHERE ev >= 0 {keep} GROUP BY ALL
+)
+SELECT {dir_col}account, make_timestamp(p // {window_ms} * {window_ms} * 1000) AS window_start,
+       make_timestamp((p // {window_ms} * {window_ms} + {window_ms}) * 1000) AS window_end,
+       list(struct_pack(period_start := make_timestamp(p * 1000), total := total, txn_count := txn_count,
+                        last_ts := make_timestamp(last_ms * 1000)) ORDER BY p) AS history
+FROM periods GROUP BY direction, account, p // {window_ms}
+"""
+
+
+INCOME_HISTORY_30D = _leg_histories(DAY_MS, 30 * DAY_MS, "income")
+OUTCOME_HISTORY_30D = _leg_histories(DAY_MS, 30 * DAY_MS, "outcome")
+HISTORY_180D = _leg_histories(DAY_MS, 180 * DAY_MS, None)
+INCOME_HOURLY_HISTORY_1D = _leg_histories(3_600_000, DAY_MS, "income")
+
+AMOUNTS_10S = f"""{_LEG_LOG}
+SELECT direction, account, make_timestamp(ev // 10000 * 10000 * 1000) AS window_start,
+       make_timestamp((ev // 10000 * 10000 + 10000) * 1000) AS window_end,
+       list(amount ORDER BY ts_ms, transaction_id, log_partition, log_offset) AS amounts
+FROM legs WHERE ev >= 0 GROUP BY direction, account, ev // 10000
+"""
+
+HISTORY_FROM_DAILY_AGGREGATES = f"""
+WITH newest AS (
+  SELECT * FROM daily_aggregates
+  WHERE total IS NOT NULL AND txn_count IS NOT NULL AND last_ts IS NOT NULL
+    AND topic IN ('income-daily', 'outcome-daily')
+  QUALIFY row_number() OVER (PARTITION BY topic, account, window_start ORDER BY log_offset DESC) = 1
+), d AS (
+  SELECT CASE topic WHEN 'income-daily' THEN 'income' ELSE 'outcome' END AS direction, account,
+         epoch_us(window_start) // 1000 AS p, total, txn_count, epoch_us(last_ts) // 1000 AS last_ms
+  FROM newest
+)
+SELECT direction, account, make_timestamp(p // {30 * DAY_MS} * {30 * DAY_MS * 1000}) AS window_start,
+       make_timestamp((p // {30 * DAY_MS} * {30 * DAY_MS} + {30 * DAY_MS}) * 1000) AS window_end,
+       list(struct_pack(period_start := make_timestamp(p * 1000), total := total,
+                        txn_count := CAST(txn_count AS BIGINT), last_ts := make_timestamp(last_ms * 1000))
+            ORDER BY p) AS history
+FROM d GROUP BY direction, account, p // {30 * DAY_MS}
+"""
+
+LATEST_HISTORY_REVISIONS = """
+SELECT topic, account, make_timestamp(epoch_us(window_start)) AS window_start,
+       make_timestamp(epoch_us(window_end)) AS window_end,
+       [struct_pack(total := e.total, txn_count := e.txn_count,
+                    last_ts := make_timestamp(epoch_us(e.last_ts))) FOR e IN history] AS history,
+       log_partition, log_offset, make_timestamp(epoch_us(ingest_ts)) AS ingest_ts
+FROM history_revisions
+QUALIFY row_number() OVER (PARTITION BY topic, account, window_start ORDER BY log_offset DESC) = 1
+"""

@@ -31,6 +31,13 @@ CASES = {
     "late_daily_audit": (daily_jobs.late_daily_audit, R.LATE_DAILY_AUDIT),
     "aggregate_event_time": (daily_jobs.aggregate_event_time, R.AGGREGATE_EVENT_TIME),
     "history_revision_audit": (history_jobs.history_revision_audit, R.HISTORY_REVISION_AUDIT),
+    "income_history_30d": (leg_jobs.income_history_30d, R.INCOME_HISTORY_30D),
+    "outcome_history_30d": (leg_jobs.outcome_history_30d, R.OUTCOME_HISTORY_30D),
+    "history_180d": (leg_jobs.history_180d, R.HISTORY_180D),
+    "income_hourly_history_1d": (leg_jobs.income_hourly_history_1d, R.INCOME_HOURLY_HISTORY_1D),
+    "amounts_10s": (leg_jobs.amounts_10s, R.AMOUNTS_10S),
+    "history_from_daily_aggregates": (daily_jobs.history_from_daily_aggregates, R.HISTORY_FROM_DAILY_AGGREGATES),
+    "latest_history_revisions": (history_jobs.latest_history_revisions, R.LATEST_HISTORY_REVISIONS),
 }
 
 
