@@ -28,7 +28,7 @@ def test_avro_round_trip_loses_nothing(spark, odd):
 
 
 def test_messages_parse_back(spark, sf0001):
-    from datetime import datetime
+    from datetime import datetime, timedelta
 
     from flowlens.schemas import TRANSFER_WIRE_NAMES
 
@@ -41,7 +41,7 @@ def test_messages_parse_back(spark, sf0001):
         values = []
         for wire, name in TRANSFER_WIRE_NAMES:
             v = r[name]
-            values.append((r["ts"] - epoch) // __import__("datetime").timedelta(milliseconds=1) if name == "ts" else v)
+            values.append((r["ts"] - epoch) // timedelta(milliseconds=1) if name == "ts" else v)
         return tuple(values)
 
     expected = sorted(as_wire(r) for r in rows)

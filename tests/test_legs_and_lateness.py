@@ -17,6 +17,7 @@ EPOCH = datetime(1970, 1, 1)
 
 
 def transfer(i, ms, amount=1.0, orig="C1", dest="C2", **nulls):
+    """A transfer record made up for the tests, ``ms`` milliseconds after the epoch."""
     row = {
         "transaction_id": f"t{i}",
         "ts": EPOCH + timedelta(milliseconds=ms),
@@ -41,7 +42,10 @@ def test_window_boundaries(spark):
     df = spark.createDataFrame(rows, schemas.TRANSFERS)
     legs = L.with_event_time(L.dispatch(df)).withColumn("w", T.tumbling(F.col("event_time"), T.SECONDS_10).start)
     got = {(r["transaction_id"], r["direction"]): r["w"] for r in legs.collect()}
-    second = lambda s: EPOCH + timedelta(seconds=s)
+
+    def second(s):
+        return EPOCH + timedelta(seconds=s)
+
     assert ("t0", "income") not in got and got[("t0", "outcome")] == second(0)
     assert got[("t1", "income")] == second(0) and got[("t1", "outcome")] == second(0)
     assert got[("t2", "income")] == second(0) and got[("t2", "outcome")] == second(10)
@@ -74,6 +78,7 @@ def test_validation_and_fan_out(spark):
 
 
 def _records(spark, arrivals):
+    """Income legs of one made-up account, in arrival order."""
     rows = [
         ("0", "income-context", "A", EPOCH + timedelta(seconds=s), "payment", float(a), "B", 0, i, EPOCH)
         for i, (s, a) in enumerate(arrivals)

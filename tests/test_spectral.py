@@ -44,6 +44,7 @@ def brute_moments(m):
 
 @pytest.fixture(scope="module")
 def signals_df(spark):
+    """Random made-up signals, plus the five-day, all-zero and one-spike cases."""
     rng = np.random.default_rng(7)
     rows = [(0, FIVE_DAYS), (1, [0.0] * 30), (2, [0.0] * 7 + [12.34] + [0.0] * 22)]
     for i in range(3, 40):
