@@ -222,22 +222,37 @@ LEG_COLUMNS = L.LEG_COLUMNS
 def run_dispatch(spark: SparkSession, transfers_path: str, out_dir: str, files_per_trigger=None):
     """Run (or continue) the dispatch stream: valid transfers become legs in
     one folder per direction; incomplete ones go to quarantine with the names
-    of their missing fields. Both sinks are exactly-once file sinks."""
+    of their missing fields.
+
+    One query reads the log once; each micro-batch writes both outputs into
+    partitions keyed by its batch id with dynamic partition overwrite, so a
+    batch replayed after a failure replaces its own files: every leg is
+    written exactly once.
+    """
     raw = logs.read_log_stream(spark, transfers_path, schemas.TRANSFERS, files_per_trigger)
     once = raw.withWatermark("ingest_ts", COPY_HORIZON).dropDuplicatesWithinWatermark(["log_partition", "log_offset"])
-    legs = L.dispatch(once.filter(is_complete())).select(*LEG_COLUMNS)
-    legs_writer = (
-        legs.writeStream.outputMode("append")
-        .format("parquet")
-        .partitionBy("direction")
-        .option("path", f"{out_dir}/legs")
-    )
-    _run(legs_writer, f"{out_dir}/_checkpoints/legs")
-    rejected = once.filter(~is_complete()).withColumn("missing_fields", missing_fields())
-    quarantine_writer = rejected.writeStream.outputMode("append").format("parquet").option(
-        "path", f"{out_dir}/quarantine"
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        try:
+            tag = F.lit(batch_id).cast("bigint").alias("batch_id")
+            legs = L.dispatch(batch.filter(is_complete())).select(*LEG_COLUMNS, tag)
+            _write_batch(legs, f"{out_dir}/legs", ["direction", "batch_id"])
+            rejected = batch.filter(~is_complete()).select("*", missing_fields().alias("missing_fields"), tag)
+            _write_batch(rejected, f"{out_dir}/quarantine", ["batch_id"])
+        finally:
+            batch.unpersist()
+
+    _run(once.writeStream.foreachBatch(write_batch), f"{out_dir}/_checkpoints/dispatch")
+
+
+def _write_batch(df: DataFrame, path: str, partition_by) -> None:
+    (
+        df.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(*partition_by)
+        .parquet(path)
     )
-    _run(quarantine_writer, f"{out_dir}/_checkpoints/quarantine")
 
 
 def run_enrichment(spark: SparkSession, history_path: str, out_dir: str, files_per_trigger=None, topics=None):
