@@ -272,13 +272,19 @@ def numpy_moments_of_entries(slots: Column, values: Column, length: int, frame:
             s_block = slot_lists.iloc[start : start + chunk]
             v_block = value_lists.iloc[start : start + chunk]
             x = np.zeros((len(s_block), length))
-            for row, (ss, vs) in enumerate(zip(s_block, v_block)):
-                if ss is None or vs is None:
-                    continue
-                ss = np.asarray(ss, dtype=np.int64)
-                vs = np.asarray(vs, dtype=float)
+            sizes = np.array([0 if (a is None or b is None) else len(a) for a, b in zip(s_block, v_block)])
+            if sizes.sum():
+                rows = np.repeat(np.arange(len(s_block)), sizes)
+                ss = np.concatenate([np.asarray(a, dtype=np.int64) for a, n in zip(s_block, sizes) if n])
+                vs = np.concatenate([np.asarray(b, dtype=float) for b, n in zip(v_block, sizes) if n])
                 keep = (ss >= 0) & (ss < length) & ~np.isnan(vs)
-                x[row, ss[keep]] = vs[keep]
+                rows, ss, vs = rows[keep], ss[keep], vs[keep]
+                # Later entries overwrite earlier ones: keep each (row, slot)'s last entry.
+                order = np.lexsort((np.arange(len(ss)), ss, rows))
+                last = np.ones(len(order), dtype=bool)
+                last[:-1] = (rows[order][1:] != rows[order][:-1]) | (ss[order][1:] != ss[order][:-1])
+                pick = order[last]
+                x[rows[pick], ss[pick]] = vs[pick]
             parts.append(moments(x))
         values_out = np.concatenate(parts) if parts else np.zeros((0, 4))
         return pd.DataFrame(values_out, columns=MOMENTS)

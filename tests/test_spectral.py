@@ -151,3 +151,19 @@ def test_bad_frame_settings_are_rejected():
         spectral.frame_count(30, 10, 10)
     with pytest.raises(ValueError):
         spectral.frame_count(30, 0, 0)
+
+
+def test_sparse_entries_later_entry_wins(spark):
+    rows = [([3, 40, 3, -1, 200], [1.0, 5.0, 2.0, 9.0, 9.0]), (None, None), ([], [])]
+    df = spark.createDataFrame(rows, "slots array<int>, vals array<double>")
+    got = df.select(
+        spectral.numpy_moments_of_entries(F.col("slots"), F.col("vals"), 180, 30, 29).alias("m")
+    ).collect()
+    x = [0.0] * 180
+    x[3], x[40] = 2.0, 5.0
+    mean, std, skew, kurt = brute_moments(brute_force(x, 30, 29))
+    first = got[0]["m"]
+    assert first["mean"] == pytest.approx(mean, rel=1e-9) and first["stddev"] == pytest.approx(std, rel=1e-9)
+    assert first["skewness"] == pytest.approx(skew, rel=1e-7) and first["kurtosis"] == pytest.approx(kurt, rel=1e-7)
+    for empty in got[1:]:
+        assert empty["m"]["mean"] == 0.0 and empty["m"]["skewness"] is None
