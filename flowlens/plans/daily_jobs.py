@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowlens.functions import signals
 from flowlens.functions import timecols as T
 from flowlens.operators import features, history, lateness, revisions
 from flowlens.operators.legs import direction_of_topic

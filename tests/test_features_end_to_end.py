@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections import defaultdict
 from datetime import datetime, timedelta
 
-import numpy as np
 import pytest
 
 from conftest import duckdb_rows
