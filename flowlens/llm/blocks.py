@@ -34,9 +34,10 @@ BLOCK_BYTES = 4 << 20
 RANGE_BYTES = 24 << 20
 
 
-def to_bytes(table: pa.Table) -> bytes:
+def to_bytes(table: pa.Table, level: int = 1) -> bytes:
+    """The table, compressed; a higher level takes longer and less space."""
     sink = pa.BufferOutputStream()
-    with pa.ipc.new_stream(sink, table.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as out:
+    with pa.ipc.new_stream(sink, table.schema, options=pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", level))) as out:
         out.write_table(table)
     return sink.getvalue().to_pybytes()
 

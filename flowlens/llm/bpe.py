@@ -12,20 +12,22 @@ from __future__ import annotations
 import base64
 from collections import defaultdict
 from functools import lru_cache
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import tiktoken
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql.types import ArrayType, IntegerType, StructType
 
-from flowlens.llm.blocks import block_id, by_range, cut, from_bytes, range_bits, to_bytes
+from flowlens.llm.blocks import block_id, cut, from_bytes, range_bits, to_bytes
 from flowlens.llm.pretokens import SPLIT, pretokens
 from flowlens.llm.text import carried
 
-BLOCK_BYTES = 16 << 20
+BLOCK_BYTES = 4 << 20
 RANGE_BYTES = 32 << 20
 
 
@@ -40,29 +42,52 @@ def _encoding(data: bytes) -> tiktoken.Encoding:
 
 
 @lru_cache(2)
-def _token_bytes(data: bytes) -> list[bytes]:
-    ranks = _ranks(data)
-    table = [b""] * (max(ranks.values()) + 1)
-    for token, rank in ranks.items():
-        table[rank] = token
-    return table
+def _token_bytes(data: bytes) -> pa.Array:
+    """The bytes of each token, at the place of its id."""
+    tokens = {rank: token for token, rank in _ranks(data).items()}
+    return pa.array([tokens.get(i, b"") for i in range(max(tokens) + 1)], pa.large_binary())
 
 
-def _coded(table: pa.Table) -> tuple[pa.Table, pa.Table]:
-    """A block's documents with their pre-tokens as codes, and the words coded,
-    in the order of their hashes."""
+def _packed(**values: np.ndarray) -> bytes:
+    """Arrays of any lengths, compressed."""
+    return to_bytes(pa.table({n: pa.LargeListArray.from_arrays([0, len(v)], pa.array(v)) for n, v in values.items()}), level=6)
+
+
+def _unpacked(data: bytes) -> list[np.ndarray]:
+    return [c.chunk(0).values.to_numpy() for c in from_bytes(data).columns]
+
+
+def _joined(words: list[str]) -> np.ndarray:
+    """Words as one stretch of bytes, separated by one that UTF-8 never uses."""
+    return np.frombuffer(b"\xff".join(w.encode() for w in words), np.uint8)
+
+
+def _split(joined: np.ndarray) -> list[str]:
+    return [w.decode() for w in joined.tobytes().split(b"\xff")]
+
+
+def _ranges(words: list[str], bits: int) -> np.ndarray:
+    """The range of hashes that encodes each word."""
+    hashes = np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words))
+    return hashes >> np.uint64(64 - bits) if bits else np.zeros(len(words), np.uint64)
+
+
+def _coded(table: pa.Table, bits: int) -> dict[str, bytes]:
+    """A block's documents, their words as codes, and the words in the order of
+    their codes: by range, then by letters, since neighbours alike compress well."""
     book: dict[str, int] = defaultdict()
     book.default_factory = book.__len__
     texts = [pretokens((t or b"").decode()) for t in table["text"].to_pylist()]
     counts = np.fromiter(map(len, texts), np.int64, len(texts))
     codes = np.fromiter((c for t in texts for c in map(book.__getitem__, t)), np.uint32, counts.sum())
-    hashes = np.fromiter(map(xxhash.xxh64_intdigest, book), np.uint64, len(book))
-    order = np.argsort(hashes, kind="stable")
-    place = np.empty(len(order), np.uint32)
-    place[order] = np.arange(len(order), dtype=np.uint32)
-    lists = pa.LargeListArray.from_arrays(np.concatenate([[0], np.cumsum(counts)]), place[codes])
-    words = pa.table({"word": pa.array(book, pa.string()).take(pa.array(order)), "hash": hashes[order]})
-    return pa.table({"document": table["document"], "codes": lists}), words
+    words = sorted(book)
+    order = np.argsort(_ranges(words, bits), kind="stable")
+    words = [words[i] for i in order.tolist()]
+    place = np.empty(len(words), np.uint32)
+    place[[book[w] for w in words]] = np.arange(len(words), dtype=np.uint32)
+    # The first bytes of all codes, then the second ones, and so on.
+    planes = place[codes].view(np.uint8).reshape(-1, 4).T.ravel()
+    return {"docs": to_bytes(pa.table({"document": table["document"], "n": counts})), "codes": _packed(planes=planes), "words": _packed(words=_joined(words))}
 
 
 def encode(docs: DataFrame, ranks: str, text: str = "text", keep: list[str] | None = None) -> DataFrame:
@@ -77,30 +102,29 @@ def encode(docs: DataFrame, ranks: str, text: str = "text", keep: list[str] | No
 
     def code(batches):
         for number, table in enumerate(cut(batches, BLOCK_BYTES)):
-            coded, words = map(to_bytes, _coded(table))
-            row = {"block": [block_id(coded, number)], "docs": [coded], "words": [words]}
-            yield pa.RecordBatch.from_pydict(row)
+            row = _coded(table, bits)
+            yield pa.RecordBatch.from_pydict({"block": [block_id(row["docs"] + row["codes"], number)], **{n: [x] for n, x in row.items()}})
 
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    blocks = carried(docs, text, keep).mapInArrow(code, "block long, docs binary, words binary").repartition(parts, "block")
+    blocks = carried(docs, text, keep).mapInArrow(code, "block long, docs binary, codes binary, words binary").repartition(parts, "block")
 
     def ask(batches):
         for batch in batches:
-            for block, words in zip(batch.column("block").to_pylist(), batch.column("words").to_pylist()):
-                table = from_bytes(words)
-                bounds = by_range(table["hash"].to_numpy(), bits)
-                for part in np.flatnonzero(np.diff(bounds)).tolist():
-                    some = table.select(["word"]).slice(bounds[part], bounds[part + 1] - bounds[part])
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array([part], pa.int32()), pa.array([block]), pa.array([to_bytes(some)])], ["range", "block", "words"]
-                    )
+            for block, data_ in zip(batch.column("block").to_pylist(), batch.column("words").to_pylist()):
+                words = _split(*_unpacked(data_))
+                wanted, starts = np.unique(_ranges(words, bits), return_index=True)
+                requests = [_packed(words=_joined(words[a:b])) for a, b in zip(starts, [*starts[1:], len(words)])]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(wanted.astype(np.int32)), pa.array([block] * len(wanted), pa.int64()), pa.array(requests, pa.binary())], ["range", "block", "words"]
+                )
 
     def encode_words(table: pa.Table) -> pa.Table:
         encoder, known, answers = _encoding(data.value), {}, []
         for words in table["words"].to_pylist():
-            wanted = from_bytes(words)["word"].to_pylist()
+            wanted = _split(*_unpacked(words))
             known.update((w, encoder.encode_ordinary(w)) for w in wanted if w not in known)
-            answers.append(to_bytes(pa.table({"ids": pa.array([known[w] for w in wanted], pa.large_list(pa.int32()))})))
+            ids = [known[w] for w in wanted]
+            answers.append(_packed(sizes=np.array(list(map(len, ids)), np.int32), ids=np.array(list(chain.from_iterable(ids)), np.int32)))
         return pa.table({"range": table["range"], "block": table["block"], "ids": answers})
 
     asked = blocks.mapInArrow(ask, "range int, block long, words binary")
@@ -109,18 +133,18 @@ def encode(docs: DataFrame, ranks: str, text: str = "text", keep: list[str] | No
     schema = StructType().add("document", document, False).add("ids", ArrayType(IntegerType()))
 
     def assemble(left: pa.Table, right: pa.Table) -> pa.Table:
-        answers = [from_bytes(x)["ids"] for x in right.sort_by("range")["ids"].to_pylist()]
-        words = pa.chunked_array([c for a in answers for c in a.chunks], pa.large_list(pa.int32())).combine_chunks()
+        sizes, ids = map(np.concatenate, zip(*map(_unpacked, right.sort_by("range")["ids"].to_pylist())))
+        words = pa.LargeListArray.from_arrays(np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)]), pa.array(ids))
         out = []
-        for docs_ in left["docs"].to_pylist():
-            table = from_bytes(docs_)
-            codes = table["codes"].combine_chunks()
-            ids = words.take(codes.values)
-            ends = np.asarray(ids.offsets)[np.asarray(codes.offsets)]
-            out.append(pa.table({"document": table["document"], "ids": pa.ListArray.from_arrays(pa.array(ends, pa.int32()), ids.values)}))
+        for docs_, codes in zip(left["docs"].to_pylist(), left["codes"].to_pylist()):
+            table, (planes,) = from_bytes(docs_), _unpacked(codes)
+            found = words.take(pa.array(planes.reshape(4, -1).T.copy().view(np.uint32).ravel()))
+            ends = np.asarray(found.offsets)[np.concatenate([[0], np.cumsum(table["n"].to_numpy())])]
+            out.append(pa.table({"document": table["document"], "ids": pa.ListArray.from_arrays(pa.array(ends, pa.int32()), found.values)}))
         return pa.concat_tables(out)
 
-    return blocks.select("block", "docs").groupBy("block").cogroup(encoded.groupBy("block")).applyInArrow(assemble, schema)
+    # Both steps take all columns of the blocks, so that Spark makes and deals them once.
+    return blocks.groupBy("block").cogroup(encoded.groupBy("block")).applyInArrow(assemble, schema)
 
 
 def decode(encoded: DataFrame, ranks: str) -> DataFrame:
@@ -130,7 +154,10 @@ def decode(encoded: DataFrame, ranks: str) -> DataFrame:
     def join(batches):
         table = _token_bytes(data.value)
         for batch in batches:
-            texts = [b"".join(map(table.__getitem__, ids or ())) for ids in batch.column("ids").to_pylist()]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.binary())], [*batch.schema.names, "decoded"])
+            ids = batch.column("ids")
+            ends = np.cumsum(pc.fill_null(pc.list_value_length(ids), 0).to_numpy(), dtype=np.int64)
+            tokens = pa.LargeListArray.from_arrays(np.concatenate([[0], ends]), table.take(ids.flatten()))
+            texts = pc.binary_join(tokens, pa.scalar(b"", pa.large_binary())).cast(pa.binary())
+            yield pa.RecordBatch.from_arrays([*batch.columns, texts], [*batch.schema.names, "decoded"])
 
     return encoded.mapInArrow(join, StructType([*encoded.schema]).add("decoded", "binary"))

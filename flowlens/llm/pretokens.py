@@ -1,43 +1,23 @@
-"""Splits texts into the pre-tokens that byte-level BPE encodes one by one."""
+"""Splits texts into the words that byte-level BPE encodes one by one."""
 
 from __future__ import annotations
 
 import re
-import sys
-import unicodedata
-from functools import lru_cache
-
-import regex
 
+#: What a byte-level BPE library splits a text by, before it merges bytes.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-_ANY = regex.compile(SPLIT)
-#: The same split for ASCII texts, which the standard library finds faster.
-_ASCII = re.compile(
-    r""" ?[A-Za-z]+|'(?:[stmd]|re|ve|ll)| ?[0-9]+| ?[^\t-\r A-Za-z0-9]+|[\t-\r ]+(?![^\t-\r ])|[\t-\r ]+"""
-)
-
-
-@lru_cache(1)
-def _unassigned() -> regex.Pattern:
-    """Code points without a category here. Libraries follow different versions
-    of Unicode, and may take such a code point for a letter or not."""
-    ranges, start = [], None
-    for code in range(sys.maxunicode + 2):
-        new = code <= sys.maxunicode and unicodedata.category(chr(code)) == "Cn"
-        if new and start is None:
-            start = code
-        elif not new and start is not None:
-            ranges.append(f"\\U{start:08x}-\\U{code - 1:08x}")
-            start = None
-    return regex.compile(f"[{''.join(ranges)}]")
+_BREAKS = re.compile(r"(?<=\S)(?= )|(?= \S)")
+_SPACE_AT_END = re.compile(r" (?:\s|\Z)")
 
 
 def pretokens(text: str) -> list[str]:
-    """The pre-tokens of ``text``; joined, they give it back.
+    """Pieces of ``text`` that can be encoded alone; joined, they give it back.
 
-    A text with code points on whose class libraries may differ stays in one
-    piece, and whichever library encodes the piece splits it by its own rules.
+    ``SPLIT`` never matches across the place before a space that has something
+    other than white space on either side. Texts are cut at these places only, so a
+    piece may hold a few matches (a word and its comma), which the library tells
+    apart by its own tables of letters and digits.
     """
-    if text.isascii():
-        return _ASCII.findall(text)
-    return [text] if _unassigned().search(text) else _ANY.findall(text)
+    if "\0" in text or _SPACE_AT_END.search(text):
+        return _BREAKS.split(text)
+    return text.replace(" ", "\0 ").split("\0")

@@ -64,7 +64,7 @@ class WordHashes(dict):
     """64-bit hash of each word, remembered for the next time it occurs. Starts
     afresh when full, so memory stays bounded whatever the vocabulary."""
 
-    LIMIT = 1 << 20
+    LIMIT = 1 << 18
 
     def __missing__(self, word: bytes) -> int:
         if len(self) >= self.LIMIT:

@@ -47,3 +47,16 @@ def test_counts_equal_library(spark, frame, prose, folder, monkeypatch):
     want = [(len((t or "").encode()), len(library.encode(t or "", add_special_tokens=False).ids)) for t in texts]
     assert [got[i] for i in range(len(texts))] == want
     assert token_counts.count_tokens(frame(["a"]).limit(0), path).count() == 0
+
+
+def test_pieces_never_cut_a_match():
+    import random
+
+    import regex
+
+    from flowlens.llm.pretokens import SPLIT, pretokens
+
+    matches, rng = regex.compile(SPLIT).findall, random.Random(7)
+    for _ in range(20_000):
+        text = "".join(rng.choice(" \n\t a b'sé\x1c\xa0\0.1") for _ in range(rng.randrange(10)))
+        assert [m for piece in pretokens(text) for m in matches(piece)] == matches(text)
