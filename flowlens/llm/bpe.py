@@ -10,9 +10,9 @@ with the table of token bytes, whose size the vocabulary fixes.
 from __future__ import annotations
 
 import base64
+from array import array
 from collections import defaultdict
 from functools import lru_cache
-from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -57,6 +57,10 @@ def _unpacked(data: bytes) -> list[np.ndarray]:
     return [c.chunk(0).values.to_numpy() for c in from_bytes(data).columns]
 
 
+def _lists(sizes: np.ndarray, values: np.ndarray) -> pa.Array:
+    return pa.LargeListArray.from_arrays(np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)]), pa.array(values))
+
+
 def _joined(words: list[str]) -> np.ndarray:
     """Words as one stretch of bytes, separated by one that UTF-8 never uses."""
     return np.frombuffer(b"\xff".join(w.encode() for w in words), np.uint8)
@@ -77,9 +81,8 @@ def _coded(table: pa.Table, bits: int) -> dict[str, bytes]:
     their codes: by range, then by letters, since neighbours alike compress well."""
     book: dict[str, int] = defaultdict()
     book.default_factory = book.__len__
-    texts = [pretokens((t or b"").decode()) for t in table["text"].to_pylist()]
-    counts = np.fromiter(map(len, texts), np.int64, len(texts))
-    codes = np.fromiter((c for t in texts for c in map(book.__getitem__, t)), np.uint32, counts.sum())
+    texts = [np.fromiter(map(book.__getitem__, pretokens((t or b"").decode())), np.uint32) for t in table["text"].to_pylist()]
+    counts, codes = np.fromiter(map(len, texts), np.int64, len(texts)), np.concatenate(texts)
     words = sorted(book)
     order = np.argsort(_ranges(words, bits), kind="stable")
     words = [words[i] for i in order.tolist()]
@@ -119,12 +122,19 @@ def encode(docs: DataFrame, ranks: str, text: str = "text", keep: list[str] | No
                 )
 
     def encode_words(table: pa.Table) -> pa.Table:
-        encoder, known, answers = _encoding(data.value), {}, []
-        for words in table["words"].to_pylist():
-            wanted = _split(*_unpacked(words))
-            known.update((w, encoder.encode_ordinary(w)) for w in wanted if w not in known)
-            ids = [known[w] for w in wanted]
-            answers.append(_packed(sizes=np.array(list(map(len, ids)), np.int32), ids=np.array(list(chain.from_iterable(ids)), np.int32)))
+        encoder, sizes, ids = _encoding(data.value), array("i"), array("i")
+        asked_ = [pa.array(_split(*_unpacked(words)), pa.string()) for words in table["words"].to_pylist()]
+        coded = pa.concat_arrays(asked_).dictionary_encode()
+        for word in coded.dictionary.to_pylist():
+            found = encoder.encode_ordinary(word)
+            sizes.append(len(found))
+            ids.extend(found)
+        known = _lists(np.asarray(sizes), np.asarray(ids, np.int32))
+        answers, at = [], 0
+        for words in asked_:
+            found = known.take(coded.indices.slice(at, len(words)))
+            answers.append(_packed(sizes=np.diff(np.asarray(found.offsets)).astype(np.int32), ids=found.values.to_numpy()))
+            at += len(words)
         return pa.table({"range": table["range"], "block": table["block"], "ids": answers})
 
     asked = blocks.mapInArrow(ask, "range int, block long, words binary")
@@ -134,7 +144,7 @@ def encode(docs: DataFrame, ranks: str, text: str = "text", keep: list[str] | No
 
     def assemble(left: pa.Table, right: pa.Table) -> pa.Table:
         sizes, ids = map(np.concatenate, zip(*map(_unpacked, right.sort_by("range")["ids"].to_pylist())))
-        words = pa.LargeListArray.from_arrays(np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)]), pa.array(ids))
+        words = _lists(sizes, ids)
         out = []
         for docs_, codes in zip(left["docs"].to_pylist(), left["codes"].to_pylist()):
             table, (planes,) = from_bytes(docs_), _unpacked(codes)
