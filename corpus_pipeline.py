@@ -50,8 +50,10 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str)
 def tokenize(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Token ids of each document, and whether they decode to its very text."""
     ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
-    found = bpe.decode(bpe.encode(docs, ranks, keep=["doc_id", "text"]), ranks)
-    same = F.col("decoded") == F.coalesce(F.col("document.text"), F.lit("")).cast("binary")
+    digest = F.sha2(F.coalesce("text", F.lit("")).cast("binary"), 256)
+    texts = docs.select("doc_id", "text", digest.alias("digest"))
+    found = bpe.decode(bpe.encode(texts, ranks, keep=["doc_id", "digest"]), ranks)
+    same = F.sha2("decoded", 256) == F.col("document.digest")
     return found.select("document.doc_id", F.size("ids").cast("long").alias("n_tokens"), "ids", same.alias("restored"))
 
 
