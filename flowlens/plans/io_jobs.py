@@ -13,12 +13,13 @@ from pyspark.sql import functions as F
 from flowlens.functions import timecols as T
 from flowlens.operators import features, history, revisions
 from flowlens.operators import legs as L
+from flowlens.operators.validation import valid_transfers
 from flowlens.plans import daily_jobs, history_jobs, leg_jobs, transfer_jobs
 from flowlens.plans.inputs import leg_log_legs, valid_distinct_transfers
 from flowlens.schemas import TRANSFER_FIELDS
-from flowlens.session import run_dir, table_path
-from flowlens.sources import avro, messages
-from flowlens.sources.tables import read_table, write_table
+from flowlens.session import run_dir, shared_dir, table_path
+from flowlens.sources import avro, logs, messages
+from flowlens.sources.tables import read_table, read_table_if_any, write_table
 from flowlens.streaming import jobs as streams
 
 
@@ -154,13 +155,29 @@ def route_legs_by_type(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 
 def validate_transfers(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write every transfer record that lacks a required field to a quarantine
-    table, with the names of its missing fields; returns the quarantine."""
+    """Split the transfer log, one record per log position: complete ones go to
+    ``valid`` unchanged, the others to ``quarantine`` with the names of their
+    missing fields; returns the quarantine."""
     out = _out(spark, out_dir, "validate_transfers")
+    write_table(logs.distinct_positions(valid_transfers(logs.transfers(spark, data_dir))), f"{out}/valid")
+    return _quarantine(spark, data_dir, out)
+
+
+def _quarantine(spark, data_dir, out) -> DataFrame:
     write_table(transfer_jobs.validate_transfers(spark, data_dir), f"{out}/quarantine")
     return read_table(spark, f"{out}/quarantine", ["log_partition", "log_offset", "transaction_id", "missing_fields"])
 
 
+def account_spectral_features(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Quarantine incomplete transfers, and write the spectral features of each
+    account's daily totals per 30-day window (frame 30, overlap 29), partitioned by
+    direction; returns the features written."""
+    out = _out(spark, out_dir, "account_spectral_features")
+    _quarantine(spark, data_dir, out)
+    write_table(transfer_jobs.account_spectral_features(spark, data_dir), f"{out}/features", ["direction"])
+    return read_table(spark, f"{out}/features", transfer_jobs.FEATURE_COLUMNS)
+
+
 def _audit_with_side_output(spark, audit: DataFrame, out: str, columns) -> DataFrame:
     write_table(audit, f"{out}/audit")
     stored = read_table(spark, f"{out}/audit", columns)
@@ -193,21 +210,26 @@ def latest_history_revisions(spark: SparkSession, data_dir: str, out_dir: str |
     return read_table(spark, f"{out}/latest", compacted.columns)
 
 
-UPSERT_COLUMNS = ["direction", "account", "day_start", "total", "txn_count", "last_ts", "log_offset", "revisions"]
+UPSERT_SCHEMA = (
+    "direction string, account string, day_start timestamp, total double, txn_count int, "
+    "last_ts timestamp, log_offset bigint, revisions bigint"
+)
 
 
 def upsert_daily(spark: SparkSession, batch: DataFrame, table: str) -> DataFrame:
     """Merge a batch of daily roll-up records into the keyed table at ``table``.
 
-    The merged result is checkpointed (to the shared checkpoint folder) before
-    the table is overwritten, since it is computed from the table itself.
+    The table is partitioned by direction and day, and only the days in the batch
+    are read and written again. The merged rows are checkpointed (to the shared
+    checkpoint folder) first, since they are computed from the table itself.
     """
-    import os
-
-    current = read_table(spark, table) if os.path.exists(table) else None
-    merged = revisions.merge_daily(current, batch).checkpoint()
-    write_table(merged, table, ["direction"])
-    return read_table(spark, table, UPSERT_COLUMNS)
+    shared_dir(spark)
+    day = F.to_date("day_start").alias("day")
+    days = [r.day for r in batch.select(day).distinct().collect()]
+    current = read_table_if_any(spark, table, f"{UPSERT_SCHEMA}, day date").where(F.col("day").isin(days))
+    merged = revisions.merge_daily(current.drop("day"), batch).select("*", day).checkpoint()
+    write_table(merged, table, ["direction", "day"])
+    return read_table_if_any(spark, table, f"{UPSERT_SCHEMA}, day date").drop("day")
 
 
 def daily_aggregates_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

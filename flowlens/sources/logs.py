@@ -8,14 +8,19 @@ later position; replays are separate records and do count.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from flowlens import schemas
 from flowlens.session import table_path, use_utc
+from flowlens.sources.tables import read_table_if_any, write_table
 
 POSITION = ["log_partition", "log_offset"]
+# Log positions that share a folder of accepted records.
+OFFSETS_PER_BLOCK = 1_000_000
+# What a stream reads in one micro-batch, unless told a number of files.
+BATCH_BYTES = 16 << 30
 
 
 def read_log(spark: SparkSession, path: str, schema) -> DataFrame:
@@ -27,17 +32,38 @@ def read_log(spark: SparkSession, path: str, schema) -> DataFrame:
 def read_log_stream(spark: SparkSession, path: str, schema, files_per_trigger=None) -> DataFrame:
     """Read a Parquet log as a stream of files.
 
-    ``path`` may name a folder of files or one file; a single file is read by
-    watching its folder with a file-name filter.
+    ``path`` may name a folder of files or one file, on any file system. It is
+    passed as a pattern that matches it alone, since Spark takes a plain path for
+    a folder. A micro-batch holds ``files_per_trigger`` files, or else about
+    ``BATCH_BYTES``.
     """
     use_utc(spark)
-    reader = spark.readStream.schema(schema)
-    if files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    if os.path.isfile(path):
-        folder, name = os.path.split(path)
-        return reader.option("pathGlobFilter", name).parquet(folder)
-    return reader.parquet(path)
+    limit = ("maxFilesPerTrigger", files_per_trigger) if files_per_trigger else ("maxBytesPerTrigger", BATCH_BYTES)
+    path = path.rstrip("/")
+    return spark.readStream.schema(schema).option(*limit).parquet(f"{path[:-1]}[{path[-1]}]")
+
+
+def accept_new_positions(batch: DataFrame, batch_id: int, path: str) -> DataFrame:
+    """Store the records of a micro-batch whose log position is new, and return them.
+
+    ``path`` holds all records accepted so far, in folders by log partition, block
+    of offsets and batch. Only folders that the batch touches are read, and only
+    their offsets. Records that the same batch stored before a failure don't count
+    as seen and are written over, so each position is accepted exactly once
+    however late, in whatever order and in how many copies it arrives.
+    """
+    spark = batch.sparkSession
+    block = F.floor(F.col("log_offset") / F.lit(OFFSETS_PER_BLOCK)).cast("bigint")
+    keys = StructType().add("offset_block", "long").add("batch_id", "long")
+    stored = read_table_if_any(spark, path, StructType([*batch.schema, *keys]))
+    touched = batch.agg(F.collect_set("log_partition"), F.min(block), F.max(block)).first()
+    seen = stored.where(
+        F.col("log_partition").isin(touched[0]) & F.col("offset_block").between(touched[1], touched[2]) & (F.col("batch_id") != batch_id)
+    )
+    new = batch.dropDuplicates(POSITION).join(seen.select(*POSITION), POSITION, "left_anti")
+    new = new.withColumns({"offset_block": block, "batch_id": F.lit(batch_id).cast("bigint")})
+    write_table(new, path, ["log_partition", "offset_block", "batch_id"])
+    return read_table_if_any(spark, path, stored.schema).where(F.col("batch_id") == batch_id).select(*batch.columns)
 
 
 def distinct_positions(df: DataFrame, columns=None) -> DataFrame:

@@ -8,6 +8,7 @@ partitions it produces and leaves the table as it was.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -26,6 +27,17 @@ def write_table(df: DataFrame, path: str, partition_by=(), mode: str = "overwrit
     writer.parquet(path)
 
 
+def read_table_if_any(spark: SparkSession, path: str, schema) -> DataFrame:
+    """The table at ``path``, or an empty one if nothing was written there yet, on
+    any file system that Spark reads."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
 def read_table(spark: SparkSession, path: str, columns=None) -> DataFrame:
     df = spark.read.parquet(path)
     return df.select(*columns) if columns else df

@@ -6,12 +6,12 @@
   window aggregations under one watermark, each list emitted once.
 * ``stream_running_history``: the growing 30-day list re-emitted as daily
   results arrive (update mode), newest revision kept per key.
-* ``dispatch_stream`` and ``enrichment_stream``: stateless transforms of the
-  transfer and history logs into legs and spectrograms.
+* ``run_dispatch`` and ``run_enrichment``: stateless transforms of the transfer
+  and history logs into legs and spectrograms.
 
-Copies of a log position are removed with state keyed by position and window
-(or ingest time), so the state is evicted by the watermark instead of growing
-with the log. A leg whose window the watermark has closed is dropped; Spark
+The stateless jobs keep no copy of a log position by comparing each micro-batch
+with the table of accepted records. The windowed ones remove copies with state
+keyed by position and window, which the watermark evicts. A leg whose window the watermark has closed is dropped; Spark
 moves its watermark between micro-batches, so it keeps at least every leg the
 per-record rule keeps.
 """
@@ -29,12 +29,10 @@ from flowlens.operators import legs as L
 from flowlens.operators.validation import is_complete, missing_fields
 from flowlens.session import run_dir, table_path
 from flowlens.sources import logs
-from flowlens.sources.tables import read_table
+from flowlens.sources.tables import read_table, write_table
 
 GRACE = "2 seconds"
 HISTORY_GRACE = "2 days"
-# Copies of a position are re-reads of a dump; they carry the same ingest time.
-COPY_HORIZON = "1 hour"
 
 ACTIVITY_COLUMNS = ["direction", "account", "window_start", "window_end", "total", "txn_count", "last_ts"]
 HISTORY_COLUMNS = ["direction", "account", "window_start", "window_end", "history"]
@@ -184,10 +182,12 @@ def run_running_history(spark: SparkSession, daily_path: str, out_dir: str, file
     revisions = _run(
         lists.writeStream.outputMode("update").foreachBatch(write_revisions), f"{out_dir}/_checkpoints/revisions"
     )
-    inputs_writer = (
-        once.drop("window").writeStream.outputMode("append").format("parquet").option("path", f"{out_dir}/daily_inputs")
-    )
-    _run(inputs_writer, f"{out_dir}/_checkpoints/daily_inputs")
+    inputs = stream_daily_inputs(spark, daily_path, files_per_trigger).drop("window")
+
+    def write_inputs(batch: DataFrame, batch_id: int) -> None:
+        logs.accept_new_positions(batch, batch_id, f"{out_dir}/daily_inputs")
+
+    _run(inputs.writeStream.foreachBatch(write_inputs), f"{out_dir}/_checkpoints/daily_inputs")
     return revisions
 
 
@@ -224,35 +224,21 @@ def run_dispatch(spark: SparkSession, transfers_path: str, out_dir: str, files_p
     one folder per direction; incomplete ones go to quarantine with the names
     of their missing fields.
 
-    One query reads the log once; each micro-batch writes both outputs into
-    partitions keyed by its batch id with dynamic partition overwrite, so a
-    batch replayed after a failure replaces its own files: every leg is
-    written exactly once.
+    Each micro-batch first stores the records whose log position is new, then
+    writes both outputs from these, into partitions keyed by its batch id. A batch
+    replayed after a failure replaces its own files: every leg is written once.
     """
     raw = logs.read_log_stream(spark, transfers_path, schemas.TRANSFERS, files_per_trigger)
-    once = raw.withWatermark("ingest_ts", COPY_HORIZON).dropDuplicatesWithinWatermark(["log_partition", "log_offset"])
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            tag = F.lit(batch_id).cast("bigint").alias("batch_id")
-            legs = L.dispatch(batch.filter(is_complete())).select(*LEG_COLUMNS, tag)
-            _write_batch(legs, f"{out_dir}/legs", ["direction", "batch_id"])
-            rejected = batch.filter(~is_complete()).select("*", missing_fields().alias("missing_fields"), tag)
-            _write_batch(rejected, f"{out_dir}/quarantine", ["batch_id"])
-        finally:
-            batch.unpersist()
-
-    _run(once.writeStream.foreachBatch(write_batch), f"{out_dir}/_checkpoints/dispatch")
-
-
-def _write_batch(df: DataFrame, path: str, partition_by) -> None:
-    (
-        df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*partition_by)
-        .parquet(path)
-    )
+        new = logs.accept_new_positions(batch, batch_id, f"{out_dir}/accepted")
+        tag = F.lit(batch_id).cast("bigint").alias("batch_id")
+        legs = L.dispatch(new.filter(is_complete())).select(*LEG_COLUMNS, tag)
+        write_table(legs, f"{out_dir}/legs", ["direction", "batch_id"])
+        rejected = new.filter(~is_complete()).select("*", missing_fields().alias("missing_fields"), tag)
+        write_table(rejected, f"{out_dir}/quarantine", ["batch_id"])
+
+    _run(raw.writeStream.foreachBatch(write_batch), f"{out_dir}/_checkpoints/dispatch")
 
 
 def run_enrichment(spark: SparkSession, history_path: str, out_dir: str, files_per_trigger=None, topics=None):
@@ -261,19 +247,19 @@ def run_enrichment(spark: SparkSession, history_path: str, out_dir: str, files_p
     written once per log position."""
     topics = topics or ["income-daily-history", "outcome-daily-history"]
     raw = logs.read_log_stream(spark, history_path, schemas.HISTORY_REVISIONS, files_per_trigger)
-    once = (
-        raw.filter(F.col("topic").isin(topics))
-        .withWatermark("ingest_ts", COPY_HORIZON)
-        .dropDuplicatesWithinWatermark(["log_partition", "log_offset"])
-    )
-    sig = once.select(
-        "topic",
-        "account",
-        "window_start",
-        "log_partition",
-        "log_offset",
-        signals.daily_totals(F.col("history"), 30).alias("signal"),
-    )
-    out = features.spectrogram(sig, "signal", 30, 30, 29)
-    writer = out.writeStream.outputMode("append").format("parquet").option("path", f"{out_dir}/spectrograms")
-    _run(writer, f"{out_dir}/_checkpoints/spectrograms")
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        new = logs.accept_new_positions(batch, batch_id, f"{out_dir}/accepted")
+        sig = new.select(
+            "topic",
+            "account",
+            "window_start",
+            "log_partition",
+            "log_offset",
+            signals.daily_totals(F.col("history"), 30).alias("signal"),
+            F.lit(batch_id).cast("bigint").alias("batch_id"),
+        )
+        write_table(features.spectrogram(sig, "signal", 30, 30, 29), f"{out_dir}/spectrograms", ["batch_id"])
+
+    wanted = raw.filter(F.col("topic").isin(topics))
+    _run(wanted.writeStream.foreachBatch(write_batch), f"{out_dir}/_checkpoints/spectrograms")
