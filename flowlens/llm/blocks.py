@@ -28,7 +28,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flowlens.llm.text import carried
+from flowlens.llm.text import carried, give_back
 
 BLOCK_BYTES = 4 << 20
 RANGE_BYTES = 24 << 20
@@ -60,8 +60,11 @@ def cut(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Table]:
             if held >= size:
                 yield pa.Table.from_batches(parts)
                 parts, held = [], 0
+                give_back()
     if parts:
         yield pa.Table.from_batches(parts)
+    parts = batch = ends = None
+    give_back()
 
 
 def block_id(data: bytes, number: int) -> int:

@@ -25,7 +25,7 @@ from pyspark.sql.types import ArrayType, IntegerType, StructType
 
 from flowlens.llm.blocks import block_id, cut, from_bytes, range_bits, to_bytes
 from flowlens.llm.pretokens import SPLIT, pretokens
-from flowlens.llm.text import carried
+from flowlens.llm.text import carried, give_back
 
 BLOCK_BYTES = 4 << 20
 RANGE_BYTES = 32 << 20
@@ -122,6 +122,7 @@ def encode(docs: DataFrame, ranks: str, text: str = "text", keep: list[str] | No
                 )
 
     def encode_words(table: pa.Table) -> pa.Table:
+        give_back()
         encoder, sizes, ids = _encoding(data.value), array("i"), array("i")
         asked_ = [pa.array(_split(*_unpacked(words)), pa.string()) for words in table["words"].to_pylist()]
         coded = pa.concat_arrays(asked_).dictionary_encode()
@@ -143,6 +144,7 @@ def encode(docs: DataFrame, ranks: str, text: str = "text", keep: list[str] | No
     schema = StructType().add("document", document, False).add("ids", ArrayType(IntegerType()))
 
     def assemble(left: pa.Table, right: pa.Table) -> pa.Table:
+        give_back()
         sizes, ids = map(np.concatenate, zip(*map(_unpacked, right.sort_by("range")["ids"].to_pylist())))
         words = _lists(sizes, ids)
         out = []
@@ -164,6 +166,7 @@ def decode(encoded: DataFrame, ranks: str) -> DataFrame:
     def join(batches):
         table = _token_bytes(data.value)
         for batch in batches:
+            give_back()
             ids = batch.column("ids")
             ends = np.cumsum(pc.fill_null(pc.list_value_length(ids), 0).to_numpy(), dtype=np.int64)
             tokens = pa.LargeListArray.from_arrays(np.concatenate([[0], ends]), table.take(ids.flatten()))

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from flowlens.llm.blocks import among, by_range, from_bytes, head, narrow, pack, range_bits, widen
-from flowlens.llm.text import WordHashes, rolling
+from flowlens.llm.text import WordHashes, give_back, rolling
 
 PROBE_BYTES, WINDOW_BYTES = 4, 8
 ASKED = "range int, block long, seen binary, asked binary"
@@ -66,6 +66,7 @@ def _repeated(requests: DataFrame, bits: int, width: int) -> DataFrame:
     """For each block, the hashes it asks about that were seen twice or more."""
 
     def answer(table: pa.Table) -> pa.Table:
+        give_back()
         part = table["range"][0].as_py()
         seen = np.sort(np.concatenate([widen(x, part, bits, width) for x in table["seen"].to_pylist()]))
         twice = np.unique(seen[1:][seen[1:] == seen[:-1]])
@@ -106,6 +107,7 @@ def drop_repeats(docs: DataFrame, window: int = 35, text: str = "text", keep: li
     hits = _repeated(blocks.mapInArrow(probe, ASKED), bits, PROBE_BYTES)
 
     def extend(left: pa.Table, right: pa.Table) -> pa.Table:
+        give_back()
         found, out = _answers(right), []
         for block, data in zip(left["block"].to_pylist(), left["docs"].to_pylist() if len(found) else []):
             words = Words(from_bytes(data))
@@ -127,6 +129,7 @@ def drop_repeats(docs: DataFrame, window: int = 35, text: str = "text", keep: li
         schema.add(field)
 
     def remove(left: pa.Table, right: pa.Table) -> pa.Table:
+        give_back()
         found, out = _answers(right), []
         for data in left["docs"].to_pylist():
             table = from_bytes(data)

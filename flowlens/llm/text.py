@@ -19,6 +19,12 @@ from pyspark.sql.types import StructType
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
+def give_back() -> None:
+    """Returns the memory that Arrow has freed. Python workers outlive their tasks,
+    and Arrow's pool would keep it in each of them."""
+    pa.default_memory_pool().release_unused()
+
+
 def carried(docs: DataFrame, text: str, keep: list[str], also: dict[str, Column] | None = None) -> DataFrame:
     """``document`` (struct of the kept columns), ``text`` (UTF-8 bytes) and the
     columns of ``also``."""
@@ -45,10 +51,13 @@ def map_texts(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         work = make()
         for batch in batches:
+            give_back()
             if batch.num_rows:
                 found = work(batch.column(1).to_pylist())
                 columns = [c if isinstance(c := found[n], pa.Array) else pa.array(c) for n in names]
                 yield pa.RecordBatch.from_arrays([batch.column(0), *columns], names=["document", *names])
+        batch = found = columns = None
+        give_back()
 
     return rows.mapInArrow(run, schema)
 
