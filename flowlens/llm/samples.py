@@ -15,8 +15,13 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, rows: int, t
     for. Rows without id or label are left out.
     """
     known = labels.select(F.col(f"`{doc_id}`").alias("id"), F.col(f"`{label}`").alias("label")).where("id IS NOT NULL AND label IS NOT NULL")
-    first = known.withColumn("place", F.row_number().over(Window.partitionBy("label").orderBy(F.xxhash64("id"), "id"))).where(F.col("place") <= rows)
     sizes = known.groupBy("label").agg(F.count("*").alias("n"))
-    taken = first.join(F.broadcast(sizes), "label").select("id", "label", (F.col("n") / F.least("n", F.lit(rows))).alias("weight"))
+    place = F.xxhash64("id")
+    # Half as many again as wanted get past their label's share of all hashes, so
+    # ranking them takes one small task a label, however many rows it has.
+    share = place / F.lit(2.0**64) + 0.5
+    near = known.join(F.broadcast(sizes), "label").where(share * F.col("n") <= 1.5 * rows + 100)
+    first = near.withColumn("place", F.row_number().over(Window.partitionBy("label").orderBy(place, "id"))).where(F.col("place") <= rows)
+    taken = first.select("id", "label", (F.col("n") / F.least("n", F.lit(rows))).alias("weight"))
     texts = docs.select(F.col(f"`{doc_id}`").alias("id"), F.coalesce(F.col(f"`{text}`").cast("string"), F.lit("")).cast("binary").alias("text"))
     return texts.join(F.broadcast(taken), "id").select("id", "text", "label", "weight")
