@@ -36,9 +36,7 @@ def scatter(
 
     Entries missing any ``required`` field are skipped. The slots and values
     are listed once, reversed, and each slot finds its last entry with the
-    native ``array_position``. The outer ``transform`` over one struct binds the
-    two lists: named directly inside the inner lambda, Spark would build them
-    again for every slot.
+    native ``array_position``; lambdas run once per entry and once per slot.
     """
 
     def usable(e: Column) -> Column:
@@ -50,15 +48,13 @@ def scatter(
     entries = F.reverse(F.filter(history, usable))
     slots = F.transform(entries, lambda e: slot(e).cast("int"))
     values = F.transform(entries, lambda e: e[value])
-
-    def fill(lists: Column) -> Column:
-        def last(i: Column) -> Column:
-            place = F.array_position(lists["slots"], i)
-            return F.coalesce(F.when(place > 0, F.element_at(lists["values"], place.cast("int"))), F.lit(zero))
-
-        return F.transform(F.sequence(F.lit(0), F.lit(size - 1)), last)
-
-    return F.transform(F.array(F.struct(slots.alias("slots"), values.alias("values"))), fill)[0]
+    return F.transform(
+        F.sequence(F.lit(0), F.lit(size - 1)),
+        lambda i: F.coalesce(
+            F.when(F.array_position(slots, i) > 0, F.element_at(values, F.array_position(slots, i).cast("int"))),
+            F.lit(zero),
+        ),
+    )
 
 
 def calendar_day_slot(e: Column) -> Column:
