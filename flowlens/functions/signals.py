@@ -34,27 +34,20 @@ def scatter(
     """Dense ``size``-slot array: slot i holds ``value`` of the last entry whose
     ``slot(entry)`` is i, or ``zero``.
 
-    Entries missing any ``required`` field are skipped. The slots and values
-    are listed once, reversed, and each slot finds its last entry with the
-    native ``array_position``; lambdas run once per entry and once per slot.
+    Entries missing any ``required`` field are skipped. One pass over the list
+    puts each value in its place; slots outside the signal drop out.
     """
 
-    def usable(e: Column) -> Column:
-        cond = F.lit(True)
+    def place(signal: Column, e: Column) -> Column:
+        at = slot(e).cast("int")
+        known = (at >= 0) & (at < size)
         for name in required:
-            cond = cond & e[name].isNotNull()
-        return cond
-
-    entries = F.reverse(F.filter(history, usable))
-    slots = F.transform(entries, lambda e: slot(e).cast("int"))
-    values = F.transform(entries, lambda e: e[value])
-    return F.transform(
-        F.sequence(F.lit(0), F.lit(size - 1)),
-        lambda i: F.coalesce(
-            F.when(F.array_position(slots, i) > 0, F.element_at(values, F.array_position(slots, i).cast("int"))),
-            F.lit(zero),
-        ),
-    )
+            known = known & e[name].isNotNull()
+        filled = F.concat(F.slice(signal, 1, at), F.array(e[value]), F.slice(signal, at + F.lit(2), F.lit(size)))
+        return F.when(known, filled).otherwise(signal)
+
+    empty = F.array_repeat(F.lit(zero), size)
+    return F.coalesce(F.aggregate(history, empty, place), empty)
 
 
 def calendar_day_slot(e: Column) -> Column:

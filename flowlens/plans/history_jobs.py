@@ -77,16 +77,15 @@ def stft_spectrogram_w10(spark: SparkSession, data_dir: str) -> DataFrame:
 def stft_magnitudes_long(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spectrogram magnitudes in long form: one row per key, frame and bin."""
     sig = _newest_calendar_signals(spark, data_dir)
-    mags = sig.select(
-        *KEY, spectral.magnitudes(F.col("signal"), SIGNAL_LENGTH, DEMO_FRAME, DEMO_OVERLAP).alias("m")
-    )
+    mags = sig.select(*KEY, features.magnitudes("signal", SIGNAL_LENGTH, DEMO_FRAME, DEMO_OVERLAP).alias("m"))
     frames = mags.select(*KEY, F.posexplode_outer("m").alias("frame", "bins"))
     return frames.select(*KEY, "frame", F.posexplode_outer("bins").alias("bin", "magnitude"))
 
 
 def stft_fft_freqs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Signed bin frequencies per frame at sample rate 4, frame 10, overlap 9."""
-    keys = _newest(spark, data_dir, DAILY_HISTORY_TOPICS).select(*KEY)
+    log = logs.history_revisions(spark, data_dir).filter(F.col("topic").isin(DAILY_HISTORY_TOPICS))
+    keys = log.select(*KEY).distinct()
     return keys.select(*KEY, spectral.fft_freqs(SIGNAL_LENGTH, DEMO_FRAME, DEMO_OVERLAP).alias("fft_freqs"))
 
 
