@@ -52,7 +52,7 @@ def tokenize(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
     digest = F.sha2(F.coalesce("text", F.lit("")).cast("binary"), 256)
     texts = docs.select("doc_id", "text", digest.alias("digest"))
-    found = bpe.decode(bpe.encode(texts, ranks, keep=["doc_id", "digest"]), ranks)
+    found = bpe.encode(texts, ranks, keep=["doc_id", "digest"], decoded=True)
     same = F.sha2("decoded", 256) == F.col("document.digest")
     return found.select("document.doc_id", F.size("ids").cast("long").alias("n_tokens"), "ids", same.alias("restored"))
 

@@ -48,6 +48,13 @@ def _token_bytes(data: bytes) -> pa.Array:
     return pa.array([tokens.get(i, b"") for i in range(max(tokens) + 1)], pa.large_binary())
 
 
+def _restored(ids: pa.ListArray, table: pa.Array) -> pa.Array:
+    """The bytes that each list of ids stands for, from the table of token bytes."""
+    ends = np.cumsum(pc.fill_null(pc.list_value_length(ids), 0).to_numpy(), dtype=np.int64)
+    tokens = pa.LargeListArray.from_arrays(np.concatenate([[0], ends]), table.take(ids.flatten()))
+    return pc.binary_join(tokens, pa.scalar(b"", pa.large_binary())).cast(pa.binary())
+
+
 def _packed(**values: np.ndarray) -> bytes:
     """Arrays of any lengths, compressed."""
     return to_bytes(pa.table({n: pa.LargeListArray.from_arrays([0, len(v)], pa.array(v)) for n, v in values.items()}), level=6)
@@ -93,12 +100,13 @@ def _coded(table: pa.Table, bits: int) -> dict[str, bytes]:
     return {"docs": to_bytes(pa.table({"document": table["document"], "n": counts})), "codes": _packed(planes=planes), "words": _packed(words=_joined(words))}
 
 
-def encode(docs: DataFrame, ranks: str, text: str = "text", keep: list[str] | None = None) -> DataFrame:
+def encode(docs: DataFrame, ranks: str, text: str = "text", keep: list[str] | None = None, decoded: bool = False) -> DataFrame:
     """Token ids of whole texts by the tiktoken rank file ``ranks``.
 
     Returns ``document`` (the columns of ``keep``, by default ``doc_id``) and
     ``ids``. Special tokens are ordinary text. Null and empty texts get no ids;
-    repeated rows each get their own.
+    repeated rows each get their own. With ``decoded`` the ids are also decoded, as
+    ``decode`` does, in the same Python worker rather than a second one.
     """
     spark, keep = docs.sparkSession, keep or ["doc_id"]
     data, bits = spark.sparkContext.broadcast(Path(ranks).read_bytes()), range_bits(docs, text, RANGE_BYTES)
@@ -142,6 +150,7 @@ def encode(docs: DataFrame, ranks: str, text: str = "text", keep: list[str] | No
     encoded = asked.groupBy("range").applyInArrow(encode_words, "range int, block long, ids binary")
     document = docs.select(*[f"`{c}`" for c in keep]).schema
     schema = StructType().add("document", document, False).add("ids", ArrayType(IntegerType()))
+    schema = schema.add("decoded", "binary") if decoded else schema
 
     def assemble(left: pa.Table, right: pa.Table) -> pa.Table:
         give_back()
@@ -152,7 +161,9 @@ def encode(docs: DataFrame, ranks: str, text: str = "text", keep: list[str] | No
             table, (planes,) = from_bytes(docs_), _unpacked(codes)
             found = words.take(pa.array(planes.reshape(4, -1).T.copy().view(np.uint32).ravel()))
             ends = np.asarray(found.offsets)[np.concatenate([[0], np.cumsum(table["n"].to_numpy())])]
-            out.append(pa.table({"document": table["document"], "ids": pa.ListArray.from_arrays(pa.array(ends, pa.int32()), found.values)}))
+            lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), found.values)
+            texts = {"decoded": _restored(lists, _token_bytes(data.value))} if decoded else {}
+            out.append(pa.table({"document": table["document"], "ids": lists, **texts}))
         return pa.concat_tables(out)
 
     # Both steps take all columns of the blocks, so that Spark makes and deals them once.
@@ -167,10 +178,7 @@ def decode(encoded: DataFrame, ranks: str) -> DataFrame:
         table = _token_bytes(data.value)
         for batch in batches:
             give_back()
-            ids = batch.column("ids")
-            ends = np.cumsum(pc.fill_null(pc.list_value_length(ids), 0).to_numpy(), dtype=np.int64)
-            tokens = pa.LargeListArray.from_arrays(np.concatenate([[0], ends]), table.take(ids.flatten()))
-            texts = pc.binary_join(tokens, pa.scalar(b"", pa.large_binary())).cast(pa.binary())
+            texts = _restored(batch.column("ids"), table)
             yield pa.RecordBatch.from_arrays([*batch.columns, texts], [*batch.schema.names, "decoded"])
 
     return encoded.mapInArrow(join, StructType([*encoded.schema]).add("decoded", "binary"))

@@ -43,7 +43,7 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encodes all documents with a multilingual vocabulary and decodes them again."""
     ranks = _tokenizer("byte_bpe_multi_50k.tiktoken")
-    found = bpe.decode(bpe.encode(_table(spark, data_dir, "documents"), ranks), ranks)
+    found = bpe.encode(_table(spark, data_dir, "documents"), ranks, decoded=True)
     return found.select(
         "document.doc_id",
         F.size("ids").cast("long").alias("n_tokens"),

@@ -31,6 +31,8 @@ def test_encode_equals_library_and_decodes(spark, frame, prose, folder):
         text = texts[r.document.doc_id] or ""
         assert list(r.ids) == library.encode_ordinary(text)
         assert bytes(r.decoded) == text.encode()
+    both = bpe.encode(frame(texts), path, decoded=True).collect()
+    assert sorted(map(repr, both)) == sorted(map(repr, rows))
     assert bpe.encode(frame(["a"]).limit(0), path).count() == 0
 
 
