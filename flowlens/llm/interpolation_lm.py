@@ -163,8 +163,8 @@ def score(docs: DataFrame, learned: str = "learned", text: str = "text", keep: l
     Tokens are the words of the text in lower case (A to Z), then one end. Returns
     ``document`` (the columns of ``keep``, by default ``doc_id``), ``n_tokens``,
     ``n_known`` (tokens that occur in training), ``train_tokens``, ``base_score``
-    (log10 probability by word counts plus one) and ``score`` (log10 probability by
-    the interpolated model). Null and empty texts have the end alone; without any
+    (log10 probability by word counts plus one, where all unseen words count as one
+    more word) and ``score`` (log10 probability by the interpolated model). Null and empty texts have the end alone; without any
     training rows the uniform share decides.
     """
     spark, keep, path = docs.sparkSession, keep or ["doc_id"], run_dir(docs.sparkSession, "counted-blocks")
@@ -188,7 +188,7 @@ def score(docs: DataFrame, learned: str = "learned", text: str = "text", keep: l
                 tokens = Tokens(table)
                 words, pairs = np.frombuffer(words, np.int64), np.frombuffer(pairs, np.int64)
                 word, context = words[tokens.word], words[tokens.before]
-                base = np.log10((word + 1) / ((total + 1) * (types + 1)))
+                base = np.log10((word + 1) / (total + types + 1))
                 mixture = (weights[_bucket(context)].T * _estimates(pairs[tokens.pair], context, word, types, total)).sum(axis=0)
                 starts = tokens.ends - tokens.counts
                 columns = [tokens.counts, np.add.reduceat((word > 0).astype(np.int64), starts), np.full(len(starts), total)]

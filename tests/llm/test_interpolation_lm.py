@@ -23,11 +23,20 @@ def test_counts_and_base_score(spark, frame, prose, monkeypatch):
     for r in lm.score(df).collect():
         own = tokens(texts[r.document.doc_id])
         assert (r.n_tokens, r.n_known, r.train_tokens) == (len(own), sum(t in counts for t in own), total)
-        base = sum(math.log10((counts[t] + 1) / ((total + 1) * (types + 1))) for t in own)
+        base = sum(math.log10((counts[t] + 1) / (total + types + 1)) for t in own)
         assert math.isclose(r.base_score, base, rel_tol=1e-9)
         assert r.score < 0
 
 
+def test_base_probabilities_sum_to_one(spark, frame):
+    """Over all known words, the end and one unseen word."""
+    words = ["a", "b", "c", "never-seen"]
+    df = frame(["a b a", "c a", "", *words]).withColumn("learned", F.col("doc_id") < 2)
+    base = {r.document.doc_id: r.base_score for r in lm.score(df).collect()}
+    chances = [10 ** base[2], *(10 ** (base[3 + i] - base[2]) for i in range(len(words)))]
+    assert math.isclose(sum(chances), 1, rel_tol=1e-9)
+
+
 def test_learns_word_order(spark, frame):
     """Words follow each other in a fixed circle; held-out texts are then far more
     likely than their word counts say, and shuffled ones are not."""
