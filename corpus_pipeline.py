@@ -16,7 +16,7 @@ from flowlens.llm import bpe
 from flowlens.llm.decontaminate import find_leaks, remove_leaks
 from flowlens.llm.quality_rules import rate
 from flowlens.llm.repeats import drop_repeats
-from flowlens.llm.simhash import near_duplicates
+from flowlens.llm.simhash import first_of_each_group
 from flowlens.session import run_dir, table_path
 
 
@@ -27,10 +27,11 @@ def reject_poor_quality(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keeps the document with the smallest id of each group of near-duplicates.
-    Documents without an id stay."""
-    others = near_duplicates(docs).where("doc_id != component_id").select("doc_id")
-    return docs.join(others, "doc_id", "left_anti").select(docs.columns)
+    """Keeps one document of each group of near-duplicates, that with the smallest id.
+    Ids may repeat or be missing, so rows are told apart by their place in the files."""
+    place = F.struct("_metadata.file_path", "_metadata.row_index")
+    placed = docs.select("*", place.alias("_place"))
+    return placed.join(first_of_each_group(placed, "_place"), "_place", "left_semi").select(docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -112,6 +112,15 @@ def near_links(prints: DataFrame) -> DataFrame:
     return sorted_.mapInArrow(verify, "a long, b long").distinct()
 
 
+def with_fingerprints(docs: DataFrame, size: int, text: str, keep: list[str]) -> DataFrame:
+    """``document`` (the columns of ``keep``) and the ``fingerprint`` of each text."""
+
+    def make():
+        return lambda texts: {"fingerprint": np.array([fingerprint(t, size) for t in texts], np.uint64).view(np.int64)}
+
+    return map_texts(docs, make, "fingerprint long", text, keep)
+
+
 def near_duplicates(docs: DataFrame, size: int = 4, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
     """Fingerprints of whole texts and the groups that near ones form.
 
@@ -122,11 +131,7 @@ def near_duplicates(docs: DataFrame, size: int = 4, text: str = "text", doc_id:
     their fingerprint, and where no row of a group has an id it has none either.
     """
     spark, path = docs.sparkSession, run_dir(docs.sparkSession, "fingerprints")
-
-    def make():
-        return lambda texts: {"fingerprint": np.array([fingerprint(t, size) for t in texts], np.uint64).view(np.int64)}
-
-    found = map_texts(docs, make, "fingerprint long", text, [doc_id])
+    found = with_fingerprints(docs, size, text, [doc_id])
     found.select(F.col("document")[doc_id].cast("long").alias("doc_id"), "fingerprint").write.parquet(path)
     found = spark.read.parquet(path)
     prints = found.where("doc_id IS NOT NULL").groupBy(F.col("fingerprint").alias("print")).agg(F.min("doc_id").alias("node"))
@@ -135,3 +140,20 @@ def near_duplicates(docs: DataFrame, size: int = 4, text: str = "text", doc_id:
         F.col("print").alias("fingerprint"), F.coalesce("component", "node").alias("component_id")
     )
     return found.join(classes, "fingerprint", "left").select("doc_id", "fingerprint", "component_id")
+
+
+def first_of_each_group(docs: DataFrame, row: str, size: int = 4, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
+    """The key, in column ``row``, of one document of each group of near-duplicates.
+
+    It is the one with the smallest id; null ids come last, and among equal ids the
+    smallest key decides. Keys must be unique and the same whenever ``docs`` is
+    read. Groups are formed by fingerprints alone, so ids may repeat or be missing.
+    """
+    spark, path = docs.sparkSession, run_dir(docs.sparkSession, "fingerprints")
+    with_fingerprints(docs, size, text, [doc_id, row]).write.parquet(path)
+    ident, key = F.col("document")[doc_id], F.col("document")[row]
+    order = F.struct(ident.isNull().alias("unnamed"), ident.alias("id"), key.alias("key"))
+    prints = spark.read.parquet(path).groupBy(F.col("fingerprint").alias("node")).agg(F.min(order).alias("first"))
+    groups = components(near_links(prints.select("node", F.col("node").alias("print"))))
+    first = prints.join(groups, "node", "left").groupBy(F.coalesce("component", "node")).agg(F.min("first").alias("first"))
+    return first.select(F.col("first.key").alias(row))
