@@ -19,7 +19,7 @@ from flowlens.sources.tables import read_table_if_any, write_table
 POSITION = ["log_partition", "log_offset"]
 # Log positions that share a folder of accepted records.
 OFFSETS_PER_BLOCK = 1_000_000
-# What a stream reads in one micro-batch, unless told a number of files.
+# What a stateless stream reads in one micro-batch, unless told a number of files.
 BATCH_BYTES = 16 << 30
 
 
@@ -29,18 +29,18 @@ def read_log(spark: SparkSession, path: str, schema) -> DataFrame:
     return spark.read.schema(schema).parquet(path)
 
 
-def read_log_stream(spark: SparkSession, path: str, schema, files_per_trigger=None) -> DataFrame:
+def read_log_stream(spark: SparkSession, path: str, schema, files_per_trigger=None, batch_bytes=BATCH_BYTES) -> DataFrame:
     """Read a Parquet log as a stream of files.
 
     ``path`` may name a folder of files or one file, on any file system. It is
     passed as a pattern that matches it alone, since Spark takes a plain path for
     a folder. A micro-batch holds ``files_per_trigger`` files, or else about
-    ``BATCH_BYTES``.
+    ``batch_bytes``, or all there are if that is None.
     """
     use_utc(spark)
-    limit = ("maxFilesPerTrigger", files_per_trigger) if files_per_trigger else ("maxBytesPerTrigger", BATCH_BYTES)
+    limits = {"maxFilesPerTrigger": files_per_trigger} if files_per_trigger else {"maxBytesPerTrigger": batch_bytes}
     path = path.rstrip("/")
-    return spark.readStream.schema(schema).option(*limit).parquet(f"{path[:-1]}[{path[-1]}]")
+    return spark.readStream.schema(schema).options(**{k: v for k, v in limits.items() if v}).parquet(f"{path[:-1]}[{path[-1]}]")
 
 
 def accept_new_positions(batch: DataFrame, batch_id: int, path: str) -> DataFrame:

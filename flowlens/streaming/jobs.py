@@ -13,12 +13,15 @@ The stateless jobs keep no copy of a log position by comparing each micro-batch
 with the table of accepted records. The windowed ones remove copies with state
 keyed by position and window, which the watermark evicts. A leg whose window the watermark has closed is dropped; Spark
 moves its watermark between micro-batches, so it keeps at least every leg the
-per-record rule keeps.
+per-record rule keeps. A log too large for one micro-batch is therefore read in
+whole days of event time, oldest first: no later batch holds an old window.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowlens import schemas
@@ -33,6 +36,8 @@ from flowlens.sources.tables import read_table, write_table
 
 GRACE = "2 seconds"
 HISTORY_GRACE = "2 days"
+# Rows that a windowed stream takes in one micro-batch, unless a single day has more.
+BATCH_ROWS = 200_000_000
 
 ACTIVITY_COLUMNS = ["direction", "account", "window_start", "window_end", "total", "txn_count", "last_ts"]
 HISTORY_COLUMNS = ["direction", "account", "window_start", "window_end", "history"]
@@ -44,9 +49,39 @@ def _run(query_builder, checkpoint: str):
     return query
 
 
+def _by_event_day(log: DataFrame, path: str, event_time: Column, out_dir: str, run: Callable[[str], object]) -> None:
+    """Calls ``run`` with a folder to stream until it has read all of ``log``.
+
+    A log of up to ``BATCH_ROWS`` rows is streamed from its own ``path``. A larger one
+    is copied by event day, and runs of whole days arrive one after the other in a
+    folder of their own, so how rows were dealt over the log's files doesn't matter.
+    """
+    day = F.coalesce(F.floor(F.unix_millis(event_time) / F.lit(T.MS_PER_DAY)), F.lit(0)).cast("int")
+    starts, held = [], 0
+    for start, rows in sorted(map(tuple, log.groupBy(day.alias("event_day")).count().collect())):
+        if not starts or held + rows > BATCH_ROWS:
+            starts, held = [*starts, start], 0
+        held += rows
+    if len(starts) < 2:
+        run(path)
+        return
+    write_table(log.withColumn("event_day", day), f"{out_dir}/_by_day", ["event_day"])
+    days = read_table(log.sparkSession, f"{out_dir}/_by_day")
+    for start, stop in zip(starts, [*starts[1:], None]):
+        chosen = days.where(F.col("event_day") >= start)
+        chosen = chosen if stop is None else chosen.where(F.col("event_day") < stop)
+        chosen.select(*log.columns).write.mode("append").parquet(f"{out_dir}/_arrivals")
+        run(f"{out_dir}/_arrivals")
+
+
+def _legs_by_event_day(spark: SparkSession, data_dir: str, out_dir: str, run: Callable[[str], object]) -> None:
+    event_time = T.direction_event_time(L.direction_of_topic(F.col("topic")), T.to_millis(F.col("ts")))
+    _by_event_day(logs.leg_events(spark, data_dir), table_path(data_dir, "leg_events"), event_time, out_dir, run)
+
+
 def stream_legs(spark: SparkSession, leg_path: str, files_per_trigger=None) -> DataFrame:
     """Complete legs of the leg log as a stream, with event time and watermark."""
-    raw = logs.read_log_stream(spark, leg_path, schemas.LEG_EVENTS, files_per_trigger)
+    raw = logs.read_log_stream(spark, leg_path, schemas.LEG_EVENTS, files_per_trigger, batch_bytes=None)
     raw = raw.filter(F.col("account").isNotNull() & F.col("ts").isNotNull() & F.col("amount").isNotNull())
     return L.with_event_time(L.from_leg_log(raw)).withWatermark("event_time", GRACE)
 
@@ -79,7 +114,7 @@ def stream_activity_10s(spark: SparkSession, data_dir: str) -> DataFrame:
     """10-second activity per direction and account from the leg log as a
     stream with 2 s of grace; each window is written once, when it closes."""
     out = run_dir(spark, "stream_activity_10s")
-    run_activity_10s(spark, table_path(data_dir, "leg_events"), out)
+    _legs_by_event_day(spark, data_dir, out, lambda path: run_activity_10s(spark, path, out))
     return read_table(spark, f"{out}/activity_10s", ACTIVITY_COLUMNS)
 
 
@@ -118,7 +153,7 @@ def stream_cascade_histories(spark: SparkSession, data_dir: str) -> DataFrame:
     """30-day lists of daily results from the leg log as one streaming cascade
     (10 s, hour, day, 30 days) under 2 s of grace; each list written once."""
     out = run_dir(spark, "stream_cascade_histories")
-    run_cascade(spark, table_path(data_dir, "leg_events"), out)
+    _legs_by_event_day(spark, data_dir, out, lambda path: run_cascade(spark, path, out))
     return read_table(spark, f"{out}/histories", HISTORY_COLUMNS)
 
 
@@ -126,7 +161,7 @@ DAILY_TOPICS = {"income-daily": "income", "outcome-daily": "outcome"}
 
 
 def stream_daily_inputs(spark: SparkSession, daily_path: str, files_per_trigger=None) -> DataFrame:
-    raw = logs.read_log_stream(spark, daily_path, schemas.DAILY_AGGREGATES, files_per_trigger)
+    raw = logs.read_log_stream(spark, daily_path, schemas.DAILY_AGGREGATES, files_per_trigger, batch_bytes=None)
     raw = raw.filter(F.col("total").isNotNull() & F.col("txn_count").isNotNull() & F.col("last_ts").isNotNull())
     direction = F.when(F.col("topic") == F.lit("income-daily"), F.lit("income")).otherwise(F.lit("outcome"))
     rows = raw.select(
@@ -212,7 +247,8 @@ def stream_running_history(spark: SparkSession, data_dir: str) -> DataFrame:
     as a stream, re-emitted on every update; a re-emitted day appears once per
     record."""
     out = run_dir(spark, "stream_running_history")
-    run_running_history(spark, table_path(data_dir, "daily_aggregates"), out)
+    log, path = logs.daily_aggregates(spark, data_dir), table_path(data_dir, "daily_aggregates")
+    _by_event_day(log, path, F.col("window_start"), out, lambda path: run_running_history(spark, path, out))
     return latest_running_history(spark, out)
 
 

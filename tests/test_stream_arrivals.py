@@ -112,3 +112,19 @@ def test_history_by_day_of_month_order(spark, tmp_path):
     got = {r.log_offset: r.history for r in history_jobs.history_by_day_of_month(spark, str(tmp_path)).collect()}
     assert [e.total for e in got[0]] == [3.0, 4.0, 1.0, 2.0]
     assert got[1] is None and got[2] == []
+
+
+@pytest.mark.parametrize(
+    "job, table",
+    [("stream_activity_10s", "leg_events"), ("stream_cascade_histories", "leg_events"), ("stream_running_history", "daily_aggregates")],
+)
+def test_many_batches_equal_one(spark, sf0001, tmp_path, monkeypatch, job, table):
+    """Each file of the log spans the whole period."""
+    log = spark.read.parquet(os.path.join(sf0001, f"{table}.parquet"))
+    log.repartition(4, "log_offset").write.parquet(str(tmp_path / f"{table}.parquet"))
+    one = getattr(streams, job)(spark, str(tmp_path)).collect()
+    monkeypatch.setattr(logs, "BATCH_BYTES", 1)
+    monkeypatch.setattr(streams, "BATCH_ROWS", log.count() // 3, raising=False)
+    many = getattr(streams, job)(spark, str(tmp_path)).collect()
+    assert one
+    assert_same_rows(many, one)
