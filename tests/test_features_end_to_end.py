@@ -7,7 +7,7 @@ from datetime import datetime, timedelta
 
 import pytest
 
-from conftest import duckdb_rows
+from comparison import duckdb_rows
 from flowlens.plans import daily_jobs, history_jobs, transfer_jobs
 from test_spectral import brute_force, brute_moments
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import assert_same_rows, duckdb_rows
+from comparison import assert_same_rows, duckdb_rows
 from flowlens.plans import daily_jobs, history_jobs, leg_jobs, transfer_jobs
 from flowlens.plans import reference_sql as R
 

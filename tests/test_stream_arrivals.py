@@ -8,7 +8,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import assert_same_rows
+from comparison import assert_same_rows
 from flowlens.functions import spectral
 from flowlens.operators import revisions
 from flowlens.plans import daily_jobs, history_jobs, io_jobs, transfer_jobs
