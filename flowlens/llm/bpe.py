@@ -25,7 +25,7 @@ from pyspark.sql.types import ArrayType, IntegerType, StructType
 
 from flowlens.llm.blocks import block_id, cut, from_bytes, range_bits, to_bytes
 from flowlens.llm.pretokens import SPLIT, pretokens
-from flowlens.llm.text import carried, give_back
+from flowlens.llm.text import by_group, by_pair, carried, give_back
 
 BLOCK_BYTES = 4 << 20
 RANGE_BYTES = 32 << 20
@@ -130,7 +130,6 @@ def encode(docs: DataFrame, ranks: str, text: str = "text", keep: list[str] | No
                 )
 
     def encode_words(table: pa.Table) -> pa.Table:
-        give_back()
         encoder, sizes, ids = _encoding(data.value), array("i"), array("i")
         asked_ = [pa.array(_split(*_unpacked(words)), pa.string()) for words in table["words"].to_pylist()]
         coded = pa.concat_arrays(asked_).dictionary_encode()
@@ -147,13 +146,12 @@ def encode(docs: DataFrame, ranks: str, text: str = "text", keep: list[str] | No
         return pa.table({"range": table["range"], "block": table["block"], "ids": answers})
 
     asked = blocks.mapInArrow(ask, "range int, block long, words binary")
-    encoded = asked.groupBy("range").applyInArrow(encode_words, "range int, block long, ids binary")
+    encoded = asked.groupBy("range").applyInArrow(by_group(encode_words), "range int, block long, ids binary")
     document = docs.select(*[f"`{c}`" for c in keep]).schema
     schema = StructType().add("document", document, False).add("ids", ArrayType(IntegerType()))
     schema = schema.add("decoded", "binary") if decoded else schema
 
     def assemble(left: pa.Table, right: pa.Table) -> pa.Table:
-        give_back()
         sizes, ids = map(np.concatenate, zip(*map(_unpacked, right.sort_by("range")["ids"].to_pylist())))
         words = _lists(sizes, ids)
         out = []
@@ -167,7 +165,7 @@ def encode(docs: DataFrame, ranks: str, text: str = "text", keep: list[str] | No
         return pa.concat_tables(out)
 
     # Both steps take all columns of the blocks, so that Spark makes and deals them once.
-    return blocks.groupBy("block").cogroup(encoded.groupBy("block")).applyInArrow(assemble, schema)
+    return blocks.groupBy("block").cogroup(encoded.groupBy("block")).applyInArrow(by_pair(assemble), schema)
 
 
 def decode(encoded: DataFrame, ranks: str) -> DataFrame:

@@ -16,7 +16,7 @@ import xxhash
 from pyspark.sql import DataFrame
 
 from flowlens.llm.samples import labelled_sample
-from flowlens.llm.text import WordHashes, map_texts, mixed
+from flowlens.llm.text import PORTION_BYTES, WordHashes, give_back, map_texts, mixed, pieces
 
 TABLE_BITS = 20
 #: Labelled documents of each class that a fit reads, at most.
@@ -40,9 +40,6 @@ class ShapedHashes(WordHashes):
         return value
 
 
-HASHES = ShapedHashes()
-
-
 def features(words: np.ndarray, starts: np.ndarray) -> np.ndarray:
     """Places in the table: a row for each kind of feature, a column for each word.
     ``starts`` are the first words of texts, which follow no other."""
@@ -86,10 +83,10 @@ def fit(docs: DataFrame, labels: DataFrame, label: str = "quality", text: str =
     sample = labelled_sample(docs, labels, label, SAMPLE_ROWS, text, doc_id)
 
     def train(batches):
-        rows = []
+        rows, hashes = [], ShapedHashes()
         for batch in batches:
             for value, good, weight in zip(*(batch.column(n).to_pylist() for n in ("text", "label", "weight"))):
-                words = HASHES.all(value.split())
+                words = hashes.all(value.split())
                 places, counts = np.unique(features(words, np.arange(min(1, len(words)))), return_counts=True)
                 rows.append((np.append(places, 2**TABLE_BITS), np.append(counts / max(1, len(words)), 1.0), float(good), weight))
         leader, mean = Leader(), np.mean([r[3] for r in rows] or [1.0])
@@ -98,6 +95,8 @@ def fit(docs: DataFrame, labels: DataFrame, label: str = "quality", text: str =
                 places, shares, good, weight = rows[at]
                 leader.learn(places, shares, good, weight / mean)
         yield pa.RecordBatch.from_pydict({"weights": [leader.weights().astype(np.float32).tobytes()]})
+        batch = rows = leader = None
+        give_back()
 
     one = sample.repartition(1).sortWithinPartitions("id").mapInArrow(train, "weights binary")
     found = one.collect()
@@ -113,11 +112,27 @@ def score(docs: DataFrame, weights: np.ndarray, text: str = "text", keep: list[s
     def make():
         learned = table.value
 
+        hashes = ShapedHashes()
+
+        def long_text(text):
+            """Sum of weights and number of words, a piece at a time. The last word of
+            a piece goes before the next one, where it counts no more."""
+            total, count, last = 0.0, 0, np.empty(0, np.uint64)
+            for piece in pieces(text):
+                words = np.concatenate([last, hashes.all(piece.split())])
+                if len(words) > len(last):
+                    places = features(words, np.arange(1))[:, len(last) :]
+                    total, count, last = total + learned[places].sum(dtype=np.float64), count + places.shape[1], words[-1:]
+            return total, count
+
         def rate(texts):
+            if len(texts) == 1 and len(texts[0] or b"") > PORTION_BYTES:
+                total, count = long_text(texts[0])
+                return {"score": _chance(np.array([total / max(count, 1)]) + learned[-1])}
             split = [(t or b"").split() for t in texts]
             counts = np.fromiter(map(len, split), np.int64, len(split))
             ends = np.cumsum(counts)
-            words = HASHES.all([w for words in split for w in words])
+            words = hashes.all([w for words in split for w in words])
             places = features(words, (ends - counts)[counts > 0])
             sums = np.concatenate([[0.0], np.cumsum(learned[places].sum(axis=0, dtype=np.float64))])
             return {"score": _chance((sums[ends] - sums[ends - counts]) / np.maximum(counts, 1) + learned[-1])}

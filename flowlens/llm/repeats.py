@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from flowlens.llm.blocks import among, by_range, from_bytes, head, narrow, pack, range_bits, widen
-from flowlens.llm.text import WordHashes, give_back, rolling
+from flowlens.llm.text import WordHashes, by_group, by_pair, rolling
 
 PROBE_BYTES, WINDOW_BYTES = 4, 8
 ASKED = "range int, block long, seen binary, asked binary"
@@ -66,7 +66,6 @@ def _repeated(requests: DataFrame, bits: int, width: int) -> DataFrame:
     """For each block, the hashes it asks about that were seen twice or more."""
 
     def answer(table: pa.Table) -> pa.Table:
-        give_back()
         part = table["range"][0].as_py()
         seen = np.sort(np.concatenate([widen(x, part, bits, width) for x in table["seen"].to_pylist()]))
         twice = np.unique(seen[1:][seen[1:] == seen[:-1]])
@@ -76,7 +75,7 @@ def _repeated(requests: DataFrame, bits: int, width: int) -> DataFrame:
             pa.array([bool(x) for x in found], pa.bool_())
         )
 
-    return requests.groupBy("range").applyInArrow(answer, "block long, found binary")
+    return requests.groupBy("range").applyInArrow(by_group(answer), "block long, found binary")
 
 
 def _answers(table: pa.Table) -> np.ndarray:
@@ -107,7 +106,6 @@ def drop_repeats(docs: DataFrame, window: int = 35, text: str = "text", keep: li
     hits = _repeated(blocks.mapInArrow(probe, ASKED), bits, PROBE_BYTES)
 
     def extend(left: pa.Table, right: pa.Table) -> pa.Table:
-        give_back()
         found, out = _answers(right), []
         for block, data in zip(left["block"].to_pylist(), left["docs"].to_pylist() if len(found) else []):
             words = Words(from_bytes(data))
@@ -120,7 +118,7 @@ def drop_repeats(docs: DataFrame, window: int = 35, text: str = "text", keep: li
             out.append(_requests(block, values, values, bits, WINDOW_BYTES))
         return pa.concat_tables(out) if out else _requests(0, *[np.empty(0, np.uint64)] * 2, bits, WINDOW_BYTES)
 
-    windows = blocks.groupBy("block").cogroup(hits.groupBy("block")).applyInArrow(extend, ASKED)
+    windows = blocks.groupBy("block").cogroup(hits.groupBy("block")).applyInArrow(by_pair(extend), ASKED)
     repeats = _repeated(windows, bits, WINDOW_BYTES)
     results = "n_words long, n_removed long, kept_text string"
     document = docs.select(*[f"`{c}`" for c in keep or ["doc_id"]]).schema
@@ -129,7 +127,6 @@ def drop_repeats(docs: DataFrame, window: int = 35, text: str = "text", keep: li
         schema.add(field)
 
     def remove(left: pa.Table, right: pa.Table) -> pa.Table:
-        give_back()
         found, out = _answers(right), []
         for data in left["docs"].to_pylist():
             table = from_bytes(data)
@@ -147,4 +144,4 @@ def drop_repeats(docs: DataFrame, window: int = 35, text: str = "text", keep: li
             out.append(pa.table({"document": table["document"], "n_words": words.counts, "n_removed": removed, "kept_text": kept}))
         return pa.concat_tables(out)
 
-    return blocks.groupBy("block").cogroup(repeats.groupBy("block")).applyInArrow(remove, schema)
+    return blocks.groupBy("block").cogroup(repeats.groupBy("block")).applyInArrow(by_pair(remove), schema)

@@ -7,22 +7,59 @@ clash with a result column.
 
 from __future__ import annotations
 
+import ctypes
+import re
 from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 MIX = np.uint64(0x9E3779B97F4A7C15)
+WHITE = re.compile(rb"[\x20\x09-\x0D]")
+
+
+#: Text that a task turns into Python words at a time.
+PORTION_BYTES = 2 << 20
 
 
 def give_back() -> None:
-    """Returns the memory that Arrow has freed. Python workers outlive their tasks,
-    and Arrow's pool would keep it in each of them."""
+    """Returns freed memory to the system. Python workers outlive their tasks, and
+    the pools of Arrow and of the C library would keep it in each of them."""
     pa.default_memory_pool().release_unused()
+    if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):
+        trim(0)
+
+
+def _tidied(result):
+    give_back()
+    return result
+
+
+def by_group(work: Callable[[pa.Table], pa.Table]) -> Callable[[pa.Table], pa.Table]:
+    """``work`` for ``applyInArrow``, giving back what each group has used."""
+    return lambda table: _tidied(work(table))
+
+
+def by_pair(work: Callable[[pa.Table, pa.Table], pa.Table]) -> Callable[[pa.Table, pa.Table], pa.Table]:
+    """As ``by_group``, for groups of two frames."""
+    return lambda left, right: _tidied(work(left, right))
+
+
+def portions(texts: pa.Array, size: int = PORTION_BYTES) -> Iterator[tuple[int, int]]:
+    """Bounds of stretches of rows whose texts hold about ``size`` bytes; a longer
+    text stands alone."""
+    lengths = pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False).astype(np.int64) + 16
+    ends, start = np.cumsum(lengths), 0
+    while start < len(ends):
+        before = ends[start] - lengths[start]
+        stop = max(start + 1, int(np.searchsorted(ends, before + size, "right")))
+        yield start, stop
+        start = stop
 
 
 def carried(docs: DataFrame, text: str, keep: list[str], also: dict[str, Column] | None = None) -> DataFrame:
@@ -39,10 +76,10 @@ def map_texts(
     text: str = "text",
     keep: list[str] | None = None,
 ) -> DataFrame:
-    """Adds columns computed from whole texts, an Arrow batch at a time.
+    """Adds columns computed from whole texts, a few megabytes of them at a time.
 
-    ``make`` runs once per task and returns the function from a batch's texts
-    (bytes, None for null) to its result columns, which ``results`` declares.
+    ``make`` runs once per task and returns the function from some rows' texts
+    (bytes, None for null) to their result columns, which ``results`` declares.
     """
     rows = carried(docs, text, keep or ["doc_id"])
     schema = StructType([rows.schema["document"], *StructType.fromDDL(results)])
@@ -51,12 +88,13 @@ def map_texts(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         work = make()
         for batch in batches:
-            give_back()
-            if batch.num_rows:
-                found = work(batch.column(1).to_pylist())
+            for start, stop in portions(batch.column(1)):
+                part = batch.slice(start, stop - start)
+                found = work(part.column(1).to_pylist())
                 columns = [c if isinstance(c := found[n], pa.Array) else pa.array(c) for n in names]
-                yield pa.RecordBatch.from_arrays([batch.column(0), *columns], names=["document", *names])
-        batch = found = columns = None
+                yield pa.RecordBatch.from_arrays([part.column(0), *columns], names=["document", *names])
+            give_back()
+        batch = part = found = columns = work = None
         give_back()
 
     return rows.mapInArrow(run, schema)
@@ -73,7 +111,7 @@ class WordHashes(dict):
     """64-bit hash of each word, remembered for the next time it occurs. Starts
     afresh when full, so memory stays bounded whatever the vocabulary."""
 
-    LIMIT = 1 << 18
+    LIMIT = 1 << 16
 
     def __missing__(self, word: bytes) -> int:
         if len(self) >= self.LIMIT:
@@ -91,6 +129,16 @@ def mixed(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(29))
 
 
+def pieces(text: bytes, size: int = PORTION_BYTES) -> Iterator[bytes]:
+    """A long text in parts of about ``size`` bytes, cut at white space only."""
+    start = 0
+    while start < len(text):
+        stop = WHITE.search(text, start + size)
+        stop = stop.start() if stop else len(text)
+        yield text[start:stop]
+        start = stop
+
+
 def rolling(values: np.ndarray, size: int) -> np.ndarray:
     """Hash of every run of ``size`` consecutive values, by doubling."""
     if len(values) < size:
