@@ -46,6 +46,19 @@ def from_bytes(data: bytes) -> pa.Table:
     return pa.ipc.open_stream(data).read_all()
 
 
+def pack_counts(counts: np.ndarray) -> bytes:
+    """Counts, compressed after their number: first the lowest byte of each, then the
+    next ones, which are nearly all zero."""
+    planes = counts.astype("<i8").view(np.uint8).reshape(-1, 8).T.tobytes()
+    return len(counts).to_bytes(8, "little") + pa.Codec("zstd", 1).compress(planes, asbytes=True)
+
+
+def unpack_counts(data: bytes) -> np.ndarray:
+    size = int.from_bytes(data[:8], "little")
+    planes = np.frombuffer(pa.Codec("zstd").decompress(data[8:], 8 * size, asbytes=True), np.uint8)
+    return planes.reshape(8, -1).T.copy().view("<i8").ravel()
+
+
 def cut(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Table]:
     """Regroups rows into tables whose texts hold about ``size`` bytes; a longer
     text gets a table of its own."""

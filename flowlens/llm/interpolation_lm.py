@@ -15,11 +15,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from flowlens.llm.blocks import by_range, from_bytes, narrow, pack, range_bits, widen
-from flowlens.llm.text import WordHashes, mixed
+from flowlens.llm.blocks import by_range, from_bytes, narrow, pack, pack_counts, range_bits, unpack_counts, widen
+from flowlens.llm.text import WordHashes, by_group, by_pair, give_back, mixed
 from flowlens.session import run_dir
 
-WORD_BYTES, PAIR_BYTES = 8, 6
+WORD_BYTES, PAIR_BYTES = 8, 5
 BUCKETS = 40
 ROUNDS = 60
 HASHES = WordHashes()
@@ -67,7 +67,7 @@ def _count(blocks: DataFrame, bits: int) -> DataFrame:
                     (columns[1], tokens.pairs, tokens.pair, PAIR_BYTES),
                 ):
                     counts, bounds = np.bincount(places[learned], minlength=len(values)), by_range(values, bits)
-                    held += [(narrow(values[a:b], bits, width), counts[a:b].tobytes()) for a, b in zip(bounds, bounds[1:])]
+                    held += [(narrow(values[a:b], bits, width), pack_counts(counts[a:b])) for a, b in zip(bounds, bounds[1:])]
                 rows = [(part, block, *w, *p) for part, (w, p) in enumerate(zip(*columns)) if w[0] or p[0]]
                 yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], ["range", "block", "words", "word_counts", "pairs", "pair_counts"])
 
@@ -77,16 +77,16 @@ def _count(blocks: DataFrame, bits: int) -> DataFrame:
         part, answers = table["range"][0].as_py(), {"range": table["range"].to_pylist() + [0], "block": table["block"].to_pylist() + [-1]}
         for name, width in (("word", WORD_BYTES), ("pair", PAIR_BYTES)):
             asked = [widen(x, part, bits, width) for x in table[f"{name}s"].to_pylist()]
-            counts = np.concatenate([np.frombuffer(x, np.int64) for x in table[f"{name}_counts"].to_pylist()])
+            counts = np.concatenate([unpack_counts(x) for x in table[f"{name}_counts"].to_pylist()])
             values, places = np.unique(np.concatenate(asked), return_inverse=True)
             sums = np.bincount(places, counts, len(values)).astype(np.int64)
             ends = np.cumsum([len(x) for x in asked])
-            answers[f"{name}s"] = [x.tobytes() for x in np.split(sums[places], ends[:-1])] + [None]
+            answers[f"{name}s"] = [pack_counts(x) for x in np.split(sums[places], ends[:-1])] + [None]
             answers.setdefault("types", [None] * len(asked) + [int((sums > 0).sum())])
             answers.setdefault("tokens", [None] * len(asked) + [int(sums.sum())])
         return pa.table({k: pa.array(v, pa.binary() if k in ("words", "pairs") else pa.int64()) for k, v in answers.items()})
 
-    return asked.groupBy("range").applyInArrow(total, "range long, block long, words binary, pairs binary, types long, tokens long")
+    return asked.groupBy("range").applyInArrow(by_group(total), "range long, block long, words binary, pairs binary, types long, tokens long")
 
 
 def _counted(blocks: DataFrame, bits: int) -> DataFrame:
@@ -95,16 +95,16 @@ def _counted(blocks: DataFrame, bits: int) -> DataFrame:
 
     def attach(left: pa.Table, right: pa.Table) -> pa.Table:
         right = right.sort_by("range")
-        words, pairs = (b"".join(x or b"" for x in right[n].to_pylist()) for n in ("words", "pairs"))
         if not left.num_rows:
             sums = [sum(filter(None, right[n].to_pylist())) for n in ("types", "tokens")]
             return pa.table([pa.array([x], t) for x, t in zip([-1, None, None, None, *sums], kinds)], names)
+        words, pairs = (pack_counts(np.concatenate([unpack_counts(x) for x in right[n].to_pylist()])) for n in ("words", "pairs"))
         row = [left["block"][0].as_py(), left["docs"][0].as_py(), words, pairs, None, None]
         return pa.table([pa.array([x], t) for x, t in zip(row, kinds)], names)
 
     kinds = [pa.int64(), pa.binary(), pa.binary(), pa.binary(), pa.int64(), pa.int64()]
     answers = _count(blocks, bits)
-    return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(attach, "block long, docs binary, words binary, pairs binary, types long, tokens long")
+    return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(by_pair(attach), "block long, docs binary, words binary, pairs binary, types long, tokens long")
 
 
 def _estimates(pair, context, word, types: int, total) -> np.ndarray:
@@ -128,7 +128,7 @@ def learn_weights(counted: DataFrame, types: int, total: int) -> np.ndarray:
             for data, words, pairs in zip(*(batch.column(n).to_pylist() for n in ("docs", "words", "pairs"))):
                 tokens = Tokens(from_bytes(data))
                 known = tokens.learned[tokens.doc]
-                words, pairs = np.frombuffer(words, np.int64), np.frombuffer(pairs, np.int64)
+                words, pairs = unpack_counts(words), unpack_counts(pairs)
 
                 def others(counts, places):
                     """Counts without those of the token's own document."""
@@ -140,6 +140,8 @@ def learn_weights(counted: DataFrame, types: int, total: int) -> np.ndarray:
                 steps = np.where(rest[:2] > 0, np.round(-6 * np.log10(np.maximum(rest[:2], 1e-30))), -1).astype(np.int64)
                 key, count = np.unique((_bucket(context[known]) * 1000 + steps[0] + 1) * 1000 + steps[1] + 1, return_counts=True)
                 yield pa.RecordBatch.from_pydict({"cell": key, "n": count})
+                tokens = words = pairs = rest = None
+                give_back()
 
     rows = counted.mapInArrow(cells, "cell long, n long").groupBy("cell").agg(F.sum("n")).collect()
     weights = np.tile([0.4, 0.4, 0.2], (BUCKETS, 1))
@@ -164,8 +166,8 @@ def score(docs: DataFrame, learned: str = "learned", text: str = "text", keep: l
     ``document`` (the columns of ``keep``, by default ``doc_id``), ``n_tokens``,
     ``n_known`` (tokens that occur in training), ``train_tokens``, ``base_score``
     (log10 probability by word counts plus one, where all unseen words count as one
-    more word) and ``score`` (log10 probability by the interpolated model). Null and empty texts have the end alone; without any
-    training rows the uniform share decides.
+    more word) and ``score`` (log10 probability by the interpolated model). Null and
+    empty texts have the end alone; without any training rows the uniform share decides.
     """
     spark, keep, path = docs.sparkSession, keep or ["doc_id"], run_dir(docs.sparkSession, "counted-blocks")
     bits = range_bits(docs, text)
@@ -186,7 +188,7 @@ def score(docs: DataFrame, learned: str = "learned", text: str = "text", keep: l
             for data, words, pairs in zip(*(c.to_pylist() for c in batch.columns)):
                 table = from_bytes(data)
                 tokens = Tokens(table)
-                words, pairs = np.frombuffer(words, np.int64), np.frombuffer(pairs, np.int64)
+                words, pairs = unpack_counts(words), unpack_counts(pairs)
                 word, context = words[tokens.word], words[tokens.before]
                 base = np.log10((word + 1) / (total + types + 1))
                 mixture = (weights[_bucket(context)].T * _estimates(pairs[tokens.pair], context, word, types, total)).sum(axis=0)
@@ -194,5 +196,7 @@ def score(docs: DataFrame, learned: str = "learned", text: str = "text", keep: l
                 columns = [tokens.counts, np.add.reduceat((word > 0).astype(np.int64), starts), np.full(len(starts), total)]
                 columns += [np.add.reduceat(base, starts), np.add.reduceat(np.log10(mixture), starts)]
                 yield from pa.table([table["document"], *map(pa.array, columns)], schema.names).to_batches()
+                table = tokens = words = pairs = mixture = None
+                give_back()
 
     return counted.mapInArrow(measure, schema)
