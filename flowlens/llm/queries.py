@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from flowlens.llm import bpe, interpolation_lm, language_id, quality_classifier, warc
 from flowlens.llm.decontaminate import find_leaks
+from flowlens.llm.nearest import nearest
 from flowlens.llm.quality_rules import rate
 from flowlens.llm.repeats import drop_repeats
 from flowlens.llm.simhash import near_duplicates
@@ -120,3 +121,8 @@ def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = _table(spark, data_dir, "documents").withColumn("learned", fold("doc_id", 7) != 2)
     found = interpolation_lm.score(docs).select("document.doc_id", "*").drop("document")
     return found.select("doc_id", (fold("doc_id", 7) == 2).alias("held_out"), *found.columns[1:])
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest rows for one vector in twenty, by inner product."""
+    return nearest(_table(spark, data_dir, "embeddings"), "vec_id % 20 = 0")
