@@ -36,6 +36,18 @@ def dispatch_transfer_legs(spark: SparkSession, data_dir: str, out_dir: str | No
     return read_table(spark, f"{out}/legs", L.LEG_COLUMNS)
 
 
+WIRE_COLUMNS = ["log_partition", "log_offset", "schema_id", *TRANSFER_FIELDS]
+
+
+def log_wire_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Read the transfer log in its wire format as a checkpointed stream, quarantine
+    messages without a complete record, and write the others as typed transfers, one
+    for each log position; returns the transfers written."""
+    out = _out(spark, out_dir, "log_wire_ingest")
+    streams.run_wire_ingest(spark, table_path(data_dir, "wire_messages"), out)
+    return read_table(spark, f"{out}/transfers", WIRE_COLUMNS)
+
+
 def legs_to_daily_histories(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Roll the leg log up into daily activity (written partitioned by
     direction) and 30-day lists of daily results (written keyed by direction,

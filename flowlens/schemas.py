@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql.types import (
     ArrayType,
+    BinaryType,
     DoubleType,
     IntegerType,
     LongType,
@@ -109,6 +110,14 @@ HISTORY_ENTRY = StructType(
     ]
 )
 
+WIRE_MESSAGES = StructType(
+    [
+        StructField("message_key", StringType()),
+        StructField("value", BinaryType()),
+        *LOG_POSITION,
+    ]
+)
+
 # Wire field names of a transfer, in wire order, with the Spark column each
 # one carries.
 TRANSFER_WIRE_NAMES = [

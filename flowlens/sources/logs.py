@@ -10,11 +10,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from flowlens import schemas
 from flowlens.session import table_path, use_utc
-from flowlens.sources.tables import read_table_if_any, write_table
+from flowlens.sources.tables import read_folders_if_any, write_table
 
 POSITION = ["log_partition", "log_offset"]
 # Log positions that share a folder of accepted records.
@@ -44,26 +43,25 @@ def read_log_stream(spark: SparkSession, path: str, schema, files_per_trigger=No
 
 
 def accept_new_positions(batch: DataFrame, batch_id: int, path: str) -> DataFrame:
-    """Store the records of a micro-batch whose log position is new, and return them.
-
-    ``path`` holds all records accepted so far, in folders by log partition, block
-    of offsets and batch. Only folders that the batch touches are read, and only
-    their offsets. Records that the same batch stored before a failure don't count
-    as seen and are written over, so each position is accepted exactly once
-    however late, in whatever order and in how many copies it arrives.
+    """The records of a micro-batch whose log position is new, each once.
+
+    ``path`` holds the positions accepted so far, in folders by log partition and
+    block of offsets; only the folders that the batch touches are listed and read.
+    Positions that the same batch stored before a failure don't count as seen and
+    are written over, so each is accepted exactly once however late, in whatever
+    order and in how many copies it arrives. The records are persisted: the caller
+    releases them once the batch is written.
     """
-    spark = batch.sparkSession
+    spark, keys = batch.sparkSession, ["log_partition", "offset_block", "batch_id"]
     block = F.floor(F.col("log_offset") / F.lit(OFFSETS_PER_BLOCK)).cast("bigint")
-    keys = StructType().add("offset_block", "long").add("batch_id", "long")
-    stored = read_table_if_any(spark, path, StructType([*batch.schema, *keys]))
-    touched = batch.agg(F.collect_set("log_partition"), F.min(block), F.max(block)).first()
-    seen = stored.where(
-        F.col("log_partition").isin(touched[0]) & F.col("offset_block").between(touched[1], touched[2]) & (F.col("batch_id") != batch_id)
-    )
-    new = batch.dropDuplicates(POSITION).join(seen.select(*POSITION), POSITION, "left_anti")
-    new = new.withColumns({"offset_block": block, "batch_id": F.lit(batch_id).cast("bigint")})
-    write_table(new, path, ["log_partition", "offset_block", "batch_id"])
-    return read_table_if_any(spark, path, stored.schema).where(F.col("batch_id") == batch_id).select(*batch.columns)
+    touched = batch.select("log_partition", block.alias("offset_block")).distinct().collect()
+    folders = [f"{path}/log_partition={p}/offset_block={b}" for p, b in touched]
+    stored = "log_offset long, log_partition int, offset_block long, batch_id long"
+    seen = read_folders_if_any(spark, path, folders, stored).where(F.col("batch_id") != batch_id)
+    new = batch.dropDuplicates(POSITION).join(seen.select(*POSITION), POSITION, "left_anti").select(*batch.columns).persist()
+    positions = new.select(*POSITION, block.alias("offset_block"), F.lit(batch_id).cast("bigint").alias("batch_id"))
+    write_table(positions, path, keys)
+    return new
 
 
 def distinct_positions(df: DataFrame, columns=None) -> DataFrame:
@@ -85,6 +83,10 @@ def transfers(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_log(spark, table_path(data_dir, "transfers"), schemas.TRANSFERS)
 
 
+def wire_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_log(spark, table_path(data_dir, "wire_messages"), schemas.WIRE_MESSAGES)
+
+
 def leg_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_log(spark, table_path(data_dir, "leg_events"), schemas.LEG_EVENTS)
 

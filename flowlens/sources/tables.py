@@ -38,6 +38,14 @@ def read_table_if_any(spark: SparkSession, path: str, schema) -> DataFrame:
         return spark.createDataFrame([], schema)
 
 
+def read_folders_if_any(spark: SparkSession, path: str, folders: list[str], schema) -> DataFrame:
+    """Those of some partition ``folders`` of the table at ``path`` that exist, on any
+    file system; no other folder is listed."""
+    hadoop = spark._jvm.org.apache.hadoop.fs.Path
+    found = [f for f in folders if (p := hadoop(f)).getFileSystem(spark._jsc.hadoopConfiguration()).exists(p)]
+    return spark.read.schema(schema).option("basePath", path).parquet(*found) if found else spark.createDataFrame([], schema)
+
+
 def read_table(spark: SparkSession, path: str, columns=None) -> DataFrame:
     df = spark.read.parquet(path)
     return df.select(*columns) if columns else df

@@ -31,7 +31,7 @@ from flowlens.operators import features, history
 from flowlens.operators import legs as L
 from flowlens.operators.validation import is_complete, missing_fields
 from flowlens.session import run_dir, table_path
-from flowlens.sources import logs
+from flowlens.sources import logs, wire
 from flowlens.sources.tables import read_table, write_table
 
 GRACE = "2 seconds"
@@ -220,7 +220,9 @@ def run_running_history(spark: SparkSession, daily_path: str, out_dir: str, file
     inputs = stream_daily_inputs(spark, daily_path, files_per_trigger).drop("window")
 
     def write_inputs(batch: DataFrame, batch_id: int) -> None:
-        logs.accept_new_positions(batch, batch_id, f"{out_dir}/daily_inputs")
+        new = logs.accept_new_positions(batch, batch_id, f"{out_dir}/accepted_inputs")
+        write_table(new.withColumn("batch_id", F.lit(batch_id).cast("bigint")), f"{out_dir}/daily_inputs", ["batch_id"])
+        new.unpersist()
 
     _run(inputs.writeStream.foreachBatch(write_inputs), f"{out_dir}/_checkpoints/daily_inputs")
     return revisions
@@ -273,10 +275,27 @@ def run_dispatch(spark: SparkSession, transfers_path: str, out_dir: str, files_p
         write_table(legs, f"{out_dir}/legs", ["direction", "batch_id"])
         rejected = new.filter(~is_complete()).select("*", missing_fields().alias("missing_fields"), tag)
         write_table(rejected, f"{out_dir}/quarantine", ["batch_id"])
+        new.unpersist()
 
     _run(raw.writeStream.foreachBatch(write_batch), f"{out_dir}/_checkpoints/dispatch")
 
 
+def run_wire_ingest(spark: SparkSession, wire_path: str, out_dir: str, files_per_trigger=None):
+    """Run (or continue) the ingest stream: messages in the wire format become typed
+    transfers; those that hold none go to quarantine with their position and bytes."""
+    raw = logs.read_log_stream(spark, wire_path, schemas.WIRE_MESSAGES, files_per_trigger)
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        new = logs.accept_new_positions(batch, batch_id, f"{out_dir}/accepted")
+        tagged = wire.decoded(new).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+        bad = ["log_partition", "log_offset", "ingest_ts", "message_key", "value", "batch_id"]
+        write_table(tagged.where("good").drop("good", "message_key", "value"), f"{out_dir}/transfers", ["batch_id"])
+        write_table(tagged.where("NOT good").select(*bad), f"{out_dir}/quarantine", ["batch_id"])
+        new.unpersist()
+
+    _run(raw.writeStream.foreachBatch(write_batch), f"{out_dir}/_checkpoints/ingest")
+
+
 def run_enrichment(spark: SparkSession, history_path: str, out_dir: str, files_per_trigger=None, topics=None):
     """Run (or continue) the enrichment stream: every received 30-day history
     revision becomes its calendar signal and spectrogram (frame 30, overlap 29),
@@ -296,6 +315,7 @@ def run_enrichment(spark: SparkSession, history_path: str, out_dir: str, files_p
             F.lit(batch_id).cast("bigint").alias("batch_id"),
         )
         write_table(features.spectrogram(sig, "signal", 30, 30, 29), f"{out_dir}/spectrograms", ["batch_id"])
+        new.unpersist()
 
     wanted = raw.filter(F.col("topic").isin(topics))
     _run(wanted.writeStream.foreachBatch(write_batch), f"{out_dir}/_checkpoints/spectrograms")
