@@ -30,34 +30,35 @@ def latest_history_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     return newest.select(*KEY, "window_end", "history", "log_partition", "log_offset", "ingest_ts")
 
 
-def _newest(spark, data_dir, topics) -> DataFrame:
+def newest_histories(spark: SparkSession, data_dir: str, topics: list[str], extra: list[str] | None = None) -> DataFrame:
+    """The newest revision of each list of some topics, with ``extra`` columns."""
     log = logs.history_revisions(spark, data_dir).filter(F.col("topic").isin(topics))
-    return revisions.latest_revisions(log.select(*KEY, "history", "log_offset"), KEY)
+    return revisions.latest_revisions(log.select(*KEY, *(extra or []), "history", "log_offset"), KEY)
 
 
 def signal_daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each newest 30-day list as a 30-slot signal of daily totals by calendar
     day of month."""
-    newest = _newest(spark, data_dir, DAILY_HISTORY_TOPICS)
+    newest = newest_histories(spark, data_dir, DAILY_HISTORY_TOPICS)
     return newest.select(*KEY, signals.daily_totals(F.col("history"), SIGNAL_LENGTH).alias("signal"))
 
 
 def signal_hourly_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each newest one-day list of hourly results as a 24-slot signal by UTC hour."""
-    newest = _newest(spark, data_dir, HOURLY_HISTORY_TOPICS)
+    newest = newest_histories(spark, data_dir, HOURLY_HISTORY_TOPICS)
     return newest.select(*KEY, signals.hourly_totals(F.col("history"), 24).alias("signal"))
 
 
 def signal_daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each newest 30-day list as a 30-slot signal of daily transfer counts
     (slot = day of month - 1, days 1 to 29)."""
-    newest = _newest(spark, data_dir, DAILY_HISTORY_TOPICS)
+    newest = newest_histories(spark, data_dir, DAILY_HISTORY_TOPICS)
     return newest.select(*KEY, signals.daily_counts(F.col("history"), SIGNAL_LENGTH).alias("counts"))
 
 
 def signal_offset_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lossless 30-slot signal: slot i holds the total of the window's i-th day."""
-    newest = _newest(spark, data_dir, DAILY_HISTORY_TOPICS)
+    newest = newest_histories(spark, data_dir, DAILY_HISTORY_TOPICS)
     income = F.col("topic").startswith("income")
     sig = signals.offset_totals(F.col("history"), F.col("window_start"), SIGNAL_LENGTH, income=income)
     return newest.select(*KEY, sig.alias("signal"))
