@@ -206,6 +206,37 @@ SELECT log_partition, log_offset, direction, account, make_timestamp(ev * 1000)
 FROM timed
 """
 
+LATE_LEG_CORRECTIONS = f"""{_LEG_LOG},
+timed AS (
+  SELECT *, max(ev) OVER (PARTITION BY direction, log_partition ORDER BY log_offset
+                          ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS st
+  FROM legs WHERE ev >= 0
+),
+marked AS (SELECT *, (ev // 10000 * 10000 + 12000) <= st AS late FROM timed)
+SELECT direction, account, make_timestamp(ev // {DAY_MS} * {DAY_MS} * 1000) AS day_start,
+       sum(amount) FILTER (NOT late) AS old_total, sum(amount) AS new_total,
+       count(*) FILTER (NOT late) AS old_count, count(*) AS new_count,
+       make_timestamp(max(ts_ms) FILTER (NOT late) * 1000) AS old_last_ts, make_timestamp(max(ts_ms) * 1000) AS new_last_ts
+FROM marked GROUP BY ALL HAVING bool_or(late)
+"""
+
+RECONCILE_DAILY_ROLLUPS = f"""{_LEG_LOG},
+expected AS (
+  SELECT direction, account, ev // {DAY_MS} AS day, sum(amount) AS t, count(*) AS n FROM legs WHERE ev >= 0 GROUP BY ALL
+),
+published AS (
+  SELECT CASE topic WHEN 'income-daily' THEN 'income' ELSE 'outcome' END AS direction, account,
+         epoch_us(window_start) // 1000 // {DAY_MS} AS day,
+         arg_max(total, (log_offset, log_partition)) AS t, arg_max(txn_count, (log_offset, log_partition)) AS n
+  FROM daily_aggregates WHERE total IS NOT NULL AND txn_count IS NOT NULL AND last_ts IS NOT NULL GROUP BY ALL
+)
+SELECT direction, account, make_timestamp(day * {DAY_MS} * 1000) AS day_start,
+       CASE WHEN p.n IS NULL THEN 'missing' WHEN e.n IS NULL THEN 'extra' ELSE 'differs' END AS status,
+       p.t AS published_total, e.t AS expected_total, p.n AS published_count, e.n AS expected_count
+FROM published p FULL JOIN expected e USING (direction, account, day)
+WHERE p.n IS NULL OR e.n IS NULL OR p.n <> e.n OR abs(p.t - e.t) > 1e-9 * greatest(abs(p.t), abs(e.t))
+"""
+
 LATE_DAILY_AUDIT = f"""
 WITH once AS (SELECT DISTINCT ON (log_partition, log_offset) * FROM daily_aggregates WHERE last_ts IS NOT NULL),
 t AS (

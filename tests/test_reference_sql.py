@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from comparison import assert_same_rows, duckdb_rows
-from flowlens.plans import daily_jobs, history_jobs, leg_jobs, transfer_jobs
+from flowlens.plans import daily_jobs, history_jobs, ledger_jobs, leg_jobs, transfer_jobs
 from flowlens.plans import reference_sql as R
 
 CASES = {
@@ -28,6 +28,8 @@ CASES = {
     "replayed_transfers_report": (transfer_jobs.replayed_transfers_report, R.REPLAYED_TRANSFERS_REPORT),
     "daily_aggregates_upsert": (daily_jobs.daily_aggregates_upsert, R.DAILY_AGGREGATES_UPSERT),
     "late_leg_audit": (leg_jobs.late_leg_audit, R.LATE_LEG_AUDIT),
+    "late_leg_corrections": (ledger_jobs.late_leg_corrections, R.LATE_LEG_CORRECTIONS),
+    "reconcile_daily_rollups": (ledger_jobs.reconcile_daily_rollups, R.RECONCILE_DAILY_ROLLUPS),
     "late_daily_audit": (daily_jobs.late_daily_audit, R.LATE_DAILY_AUDIT),
     "aggregate_event_time": (daily_jobs.aggregate_event_time, R.AGGREGATE_EVENT_TIME),
     "history_revision_audit": (history_jobs.history_revision_audit, R.HISTORY_REVISION_AUDIT),
