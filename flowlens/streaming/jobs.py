@@ -43,7 +43,7 @@ ACTIVITY_COLUMNS = ["direction", "account", "window_start", "window_end", "total
 HISTORY_COLUMNS = ["direction", "account", "window_start", "window_end", "history"]
 
 
-def _run(query_builder, checkpoint: str):
+def run_stream(query_builder, checkpoint: str):
     query = query_builder.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     query.awaitTermination()
     return query
@@ -74,7 +74,7 @@ def _by_event_day(log: DataFrame, path: str, event_time: Column, out_dir: str, r
         run(f"{out_dir}/_arrivals")
 
 
-def _legs_by_event_day(spark: SparkSession, data_dir: str, out_dir: str, run: Callable[[str], object]) -> None:
+def legs_by_event_day(spark: SparkSession, data_dir: str, out_dir: str, run: Callable[[str], object]) -> None:
     event_time = T.direction_event_time(L.direction_of_topic(F.col("topic")), T.to_millis(F.col("ts")))
     _by_event_day(logs.leg_events(spark, data_dir), table_path(data_dir, "leg_events"), event_time, out_dir, run)
 
@@ -107,14 +107,14 @@ def run_activity_10s(spark: SparkSession, leg_path: str, out_dir: str, files_per
         "last_ts",
     )
     writer = rows.writeStream.outputMode("append").format("parquet").option("path", f"{out_dir}/activity_10s")
-    return _run(writer, f"{out_dir}/_checkpoints/activity_10s")
+    return run_stream(writer, f"{out_dir}/_checkpoints/activity_10s")
 
 
 def stream_activity_10s(spark: SparkSession, data_dir: str) -> DataFrame:
     """10-second activity per direction and account from the leg log as a
     stream with 2 s of grace; each window is written once, when it closes."""
     out = run_dir(spark, "stream_activity_10s")
-    _legs_by_event_day(spark, data_dir, out, lambda path: run_activity_10s(spark, path, out))
+    legs_by_event_day(spark, data_dir, out, lambda path: run_activity_10s(spark, path, out))
     return read_table(spark, f"{out}/activity_10s", ACTIVITY_COLUMNS)
 
 
@@ -124,6 +124,14 @@ def _merge(df: DataFrame, length: str) -> DataFrame:
     )
 
 
+def closed_days(legs: DataFrame) -> DataFrame:
+    """Daily roll-ups of a stream of legs, each once its day has closed. Finished
+    10-second and hourly roll-ups feed them, so that state holds few single legs."""
+    days = _merge(_merge(_activity_10s(legs), T.HOUR), T.DAY)
+    window = [F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end")]
+    return days.select("direction", "account", *window, "total", "txn_count", "last_ts")
+
+
 def run_cascade(spark: SparkSession, leg_path: str, out_dir: str, files_per_trigger=None):
     """Run (or continue) the cascade stream: 10 s, hourly and daily roll-ups
     feed each other, and each closed day joins its 30-day window's list."""
@@ -146,14 +154,14 @@ def run_cascade(spark: SparkSession, leg_path: str, out_dir: str, files_per_trig
         "history",
     )
     writer = rows.writeStream.outputMode("append").format("parquet").option("path", f"{out_dir}/histories")
-    return _run(writer, f"{out_dir}/_checkpoints/histories")
+    return run_stream(writer, f"{out_dir}/_checkpoints/histories")
 
 
 def stream_cascade_histories(spark: SparkSession, data_dir: str) -> DataFrame:
     """30-day lists of daily results from the leg log as one streaming cascade
     (10 s, hour, day, 30 days) under 2 s of grace; each list written once."""
     out = run_dir(spark, "stream_cascade_histories")
-    _legs_by_event_day(spark, data_dir, out, lambda path: run_cascade(spark, path, out))
+    legs_by_event_day(spark, data_dir, out, lambda path: run_cascade(spark, path, out))
     return read_table(spark, f"{out}/histories", HISTORY_COLUMNS)
 
 
@@ -214,7 +222,7 @@ def run_running_history(spark: SparkSession, daily_path: str, out_dir: str, file
             .parquet(revisions_path)
         )
 
-    revisions = _run(
+    revisions = run_stream(
         lists.writeStream.outputMode("update").foreachBatch(write_revisions), f"{out_dir}/_checkpoints/revisions"
     )
     inputs = stream_daily_inputs(spark, daily_path, files_per_trigger).drop("window")
@@ -224,7 +232,7 @@ def run_running_history(spark: SparkSession, daily_path: str, out_dir: str, file
         write_table(new.withColumn("batch_id", F.lit(batch_id).cast("bigint")), f"{out_dir}/daily_inputs", ["batch_id"])
         new.unpersist()
 
-    _run(inputs.writeStream.foreachBatch(write_inputs), f"{out_dir}/_checkpoints/daily_inputs")
+    run_stream(inputs.writeStream.foreachBatch(write_inputs), f"{out_dir}/_checkpoints/daily_inputs")
     return revisions
 
 
@@ -277,7 +285,7 @@ def run_dispatch(spark: SparkSession, transfers_path: str, out_dir: str, files_p
         write_table(rejected, f"{out_dir}/quarantine", ["batch_id"])
         new.unpersist()
 
-    _run(raw.writeStream.foreachBatch(write_batch), f"{out_dir}/_checkpoints/dispatch")
+    run_stream(raw.writeStream.foreachBatch(write_batch), f"{out_dir}/_checkpoints/dispatch")
 
 
 def run_wire_ingest(spark: SparkSession, wire_path: str, out_dir: str, files_per_trigger=None):
@@ -293,7 +301,7 @@ def run_wire_ingest(spark: SparkSession, wire_path: str, out_dir: str, files_per
         write_table(tagged.where("NOT good").select(*bad), f"{out_dir}/quarantine", ["batch_id"])
         new.unpersist()
 
-    _run(raw.writeStream.foreachBatch(write_batch), f"{out_dir}/_checkpoints/ingest")
+    run_stream(raw.writeStream.foreachBatch(write_batch), f"{out_dir}/_checkpoints/ingest")
 
 
 def run_enrichment(spark: SparkSession, history_path: str, out_dir: str, files_per_trigger=None, topics=None):
@@ -318,4 +326,4 @@ def run_enrichment(spark: SparkSession, history_path: str, out_dir: str, files_p
         new.unpersist()
 
     wanted = raw.filter(F.col("topic").isin(topics))
-    _run(wanted.writeStream.foreachBatch(write_batch), f"{out_dir}/_checkpoints/spectrograms")
+    run_stream(wanted.writeStream.foreachBatch(write_batch), f"{out_dir}/_checkpoints/spectrograms")
