@@ -13,6 +13,7 @@ import hashlib
 import re
 import zlib
 from collections.abc import Iterator
+from contextlib import suppress
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -22,7 +23,8 @@ from pyspark.sql import functions as F
 #: Smaller payloads are stored again rather than referred to.
 LEAST_SHARED = 100
 RECORDS_PER_FILE = 20_000
-PIECE = 1 << 16
+PIECE, STEP = 1 << 16, 1 << 7
+PADDING = b"\0\r\n\t "
 MEMBER = b"\x1f\x8b\x08"
 VERSION = re.compile(rb"WARC/\d\.\d\r\n")
 SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -87,18 +89,39 @@ def write_archives(pages: DataFrame, path: str, date: str = "1970-01-01T00:00:00
     made.write.option("lineSep", "\0").option("maxRecordsPerFile", RECORDS_PER_FILE).text(path)
 
 
-def _inflate(data: memoryview, at: int) -> tuple[bytes, int] | None:
-    """Content and end of the gzip member at ``at``, or None if it isn't valid."""
+def _inflate(data: memoryview, at: int) -> tuple[bytes, int | None]:
+    """Content and end of the gzip member at ``at``. Where it is damaged there is no
+    end, and the content goes as far as it could be read."""
     unpack, parts = zlib.decompressobj(31), []
     while at < len(data):
+        again = unpack.copy()
         try:
             parts.append(unpack.decompress(data[at : at + PIECE]))
         except zlib.error:
-            return None
+            # In small steps, up to the damage.
+            with suppress(zlib.error):
+                for step in range(at, at + PIECE, STEP):
+                    parts.append(again.decompress(data[step : step + STEP]))
+            break
         at = min(at + PIECE, len(data))
         if unpack.eof:
             return b"".join(parts), at - len(unpack.unused_data)
-    return None
+    return b"".join(parts), None
+
+
+def _inside(content: bytes, whole: bool) -> tuple[list[tuple[dict[str, str], bytes]], int]:
+    """The valid records inside a gzip member, and how many bytes between them belong
+    to none. The last one of a damaged member counts only if more follows it."""
+    found, missing, at, last = [], 0, 0, 0
+    while at < len(content):
+        if (one := _parse(content, at)) and (whole or one[2] < len(content)):
+            missing += len(content[last:at].strip(PADDING))
+            found.append(one[:2])
+            at = last = one[2]
+        else:
+            after = VERSION.search(content, at + 1)
+            at = after.start() if after else len(content)
+    return found, missing + len(content[last:].strip(PADDING))
 
 
 def _parse(data: bytes, at: int) -> tuple[dict[str, str], bytes, int] | None:
@@ -113,6 +136,9 @@ def _parse(data: bytes, at: int) -> tuple[dict[str, str], bytes, int] | None:
         return None
     block = data[stop + 4 : end]
     payload = block.partition(b"\r\n\r\n")[2] if headers.get("Content-Type", "").startswith("application/http") else block
+    length = headers.get("WARC-Payload-Length")
+    if length is not None and headers.get("WARC-Type") != "revisit" and length != str(len(payload)):
+        return None
     kind, _, digest = headers.get("WARC-Payload-Digest", "").partition(":")
     if kind == "sha256" and headers.get("WARC-Type") != "revisit" and hashlib.sha256(payload).hexdigest() != digest.lower():
         return None
@@ -122,31 +148,38 @@ def _parse(data: bytes, at: int) -> tuple[dict[str, str], bytes, int] | None:
 def salvage(data: bytes) -> Iterator[tuple[int, int, dict[str, str] | None, bytes | None]]:
     """Offset, length, headers and payload of each record in an archive, plain or
     with gzip members; a gap has neither headers nor payload. Padding between
-    records, white space or zeros, is no gap."""
+    records, white space or zeros, is no gap.
+
+    Records in one gzip member share its offset and length. Where only some of a
+    member's content is valid, those records are returned, and a gap at its offset has
+    the number of lost content bytes, less padding, as its length. A member that cannot be inflated
+    to its end is a gap, but the records before the damage are returned too.
+    """
     view, at, lost = memoryview(data), 0, 0
     starts = re.compile(re.escape(MEMBER) + rb"|" + VERSION.pattern)
     while at < len(data):
-        found, end = [], None
+        found, missing, end = [], 0, None
         if data.startswith(MEMBER, at):
-            if whole := _inflate(view, at):
-                inner = 0
-                while inner < len(whole[0]) and (one := _parse(whole[0], inner)):
-                    found.append(one[:2])
-                    inner = one[2]
-                if inner == len(whole[0]):
-                    end = whole[1]
+            content, stop = _inflate(view, at)
+            found, missing = _inside(content, stop is not None)
+            if stop is None:
+                yield from ((at, len(data) - at, *one) for one in found)
+            elif found or not missing:
+                end = stop
         elif one := _parse(data, at):
             found, end = [one[:2]], one[2]
         if end is None:
             after = starts.search(data, at + 1)
             at = after.start() if after else len(data)
             continue
-        if data[lost:at].strip(b"\0\r\n\t "):
+        if data[lost:at].strip(PADDING):
             yield lost, at - lost, None, None
         for headers, payload in found:
             yield at, end - at, headers, payload
+        if missing:
+            yield at, missing, None, None
         at = lost = end
-    if data[lost:].strip(b"\0\r\n\t "):
+    if data[lost:].strip(PADDING):
         yield lost, len(data) - lost, None, None
 
 

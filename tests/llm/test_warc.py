@@ -54,3 +54,27 @@ def test_salvage_skips_damage():
     short = plain[1].replace(b"Content-Length: ", b"Content-Length: 9")
     assert read(plain[0] + short + plain[2]) == (list("02"), [(len(plain[0]), len(short))])
     assert read(plain[0] + plain[1].replace(b"text", b"tEXt") + plain[2])[0] == list("02")
+
+
+def test_salvage_inside_a_shared_member():
+    """Deliberately damaged archives whose records share one gzip member."""
+    import random
+    import zlib
+
+    plain = [zlib.decompress(made(i, b"%d some text" % i * 40), 31) for i in range(6)]
+
+    def member(*parts):
+        pack = zlib.compressobj(wbits=31)
+        return pack.compress(b"".join(parts)) + pack.flush()
+
+    shared = member(*plain[:4])
+    assert read(shared + member(plain[4], b"\r\n")) == (list("01234"), [])
+    bad = plain[1].replace(b"some text", b"some tEXt", 1)
+    assert read(member(plain[0], bad, plain[2]) + member(plain[3])) == (list("023"), [(0, len(bad.strip()))])
+    wrong = plain[1].replace(b"WARC-Payload-Length: ", b"WARC-Payload-Length: 7")
+    assert read(member(plain[0], wrong, plain[2])) == (list("02"), [(0, len(wrong.strip()))])
+    noise = [record(i, "u", body := random.Random(i).randbytes(90_000), hashlib.sha256(body).hexdigest(), None, "x") for i in range(3)]
+    one = bytearray(member(*(zlib.decompress(x, 31) for x in noise)))
+    one[len(one) * 5 // 6] ^= 0x55
+    names, gaps = read(bytes(one) + made(5))
+    assert names[0] == "0" and names[-1] == "5" and "2" not in names and gaps == [(0, len(one))]
