@@ -8,6 +8,7 @@ pre-token when it first misses both.
 from __future__ import annotations
 
 import json
+import os
 from collections import Counter
 from functools import lru_cache
 from pathlib import Path
@@ -20,13 +21,12 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from flowlens.llm.pretokens import pretokens
-from flowlens.llm.text import map_texts
+from flowlens.llm.text import give_back, map_texts
 
-#: Entries of the broadcast table. Those that reach a share of 1 / FREQUENT of
-#: all pre-tokens, of which there are no more than this, are always among them.
-FREQUENT = 50_000
-COUNTED_AT_ONCE = 1 << 20
-CACHED = 1 << 20
+#: Entries of the broadcast table, and documents that it is chosen from.
+FREQUENT, SAMPLE_DOCS = 50_000, 5_000
+#: Entries of a worker's own table, which starts afresh when full.
+CACHED = 1 << 18
 
 
 @lru_cache(2)
@@ -47,33 +47,22 @@ def _specials(data: bytes) -> regex.Pattern:
 
 
 def frequent_pretokens(docs: DataFrame, text: str = "text") -> list[str]:
-    """The corpus's most frequent pre-tokens, at most ``FREQUENT``.
-
-    Tasks count stretches of the corpus and report what reaches the share within
-    one: at most ``FREQUENT`` rows a stretch. A pre-token that reaches the share in
-    the whole corpus does so in some stretch, so none of those is missed.
-    """
+    """The most frequent pre-tokens of about ``SAMPLE_DOCS`` documents, at most
+    ``FREQUENT``. They only fill the first tier, so counts don't depend on them, and
+    no pre-token of the corpus is shuffled to find them."""
 
     def count(batches):
-        seen, total = Counter(), 0
-
-        def report():
-            heavy = {w: n for w, n in seen.items() if n * FREQUENT >= total}
-            return pa.RecordBatch.from_arrays([pa.array(heavy, pa.string()), pa.array(heavy.values(), pa.int64())], ["word", "n"])
-
+        seen = Counter()
         for batch in batches:
             for value in batch.column(0).to_pylist():
-                words = pretokens(value or "")
-                seen.update(words)
-                total += len(words)
-                if total >= COUNTED_AT_ONCE:
-                    yield report()
-                    seen, total = Counter(), 0
-        yield report()
+                seen.update(pretokens(value or ""))
+        yield pa.RecordBatch.from_arrays([pa.array([w for w, _ in seen.most_common(FREQUENT)], pa.string())], ["word"])
+        seen.clear()
+        give_back()
 
-    heavy = docs.select(F.col(f"`{text}`").cast("string")).mapInArrow(count, "word string, n long")
-    top = heavy.groupBy("word").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "word").limit(FREQUENT)
-    return [r.word for r in top.collect()]
+    total = docs.count()
+    rows = docs.sample(min(1.0, SAMPLE_DOCS / total), seed=1) if total > SAMPLE_DOCS else docs
+    return [r.word for r in rows.select(F.col(f"`{text}`").cast("string")).repartition(1).mapInArrow(count, "word string").collect()]
 
 
 def count_tokens(docs: DataFrame, tokenizer: str, text: str = "text", keep: list[str] | None = None) -> DataFrame:
@@ -93,27 +82,33 @@ def count_tokens(docs: DataFrame, tokenizer: str, text: str = "text", keep: list
     model = sc.broadcast(data)
 
     def make():
+        # A task has one core; the library would start a thread for each of the machine.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         frequent, cache, library, specials = lengths.value, _cache(model.value), _tokenizer(model.value), _specials(model.value)
 
-        def length(words: list[str]) -> int:
+        def lengths_of(words: list[str]) -> list[int]:
             counts = list(map(frequent.get, words))
-            if None in counts:
-                rare = [w for w, n in zip(words, counts) if n is None]
-                new = list({w for w in rare if w not in cache})
-                if len(cache) + len(new) > CACHED:
-                    cache.clear()
-                    new = list(set(rare))
-                cache.update(zip(new, (len(e.ids) for e in library.encode_batch(new, add_special_tokens=False))))
-                return sum(filter(None, counts)) + sum(map(cache.__getitem__, rare))
-            return sum(counts)
+            if None not in counts:
+                return counts
+            rare = {w for w, n in zip(words, counts) if n is None}
+            new = [w for w in rare if w not in cache]
+            if len(cache) + len(new) > CACHED:
+                cache.clear()
+                new = list(rare)
+            cache.update(zip(new, (len(e.ids) for e in library.encode_batch(new, add_special_tokens=False))))
+            return [cache[w] if n is None else n for w, n in zip(words, counts)]
 
         def count(texts):
-            found = []
+            words, ends, taken = [], [0], []
             for value in texts:
                 value = (value or b"").decode()
                 parts = specials.split(value) if specials.search(value) else [value]
-                found.append(len(parts) - 1 + sum(length(pretokens(p)) for p in parts))
-            return {"n_bytes": np.array([len(t or b"") for t in texts]), "n_tokens": np.array(found, np.int64)}
+                for part in parts:
+                    words += pretokens(part)
+                ends.append(len(words))
+                taken.append(len(parts) - 1)
+            sums = np.concatenate([[0], np.cumsum(np.array(lengths_of(words), np.int64))])
+            return {"n_bytes": np.array([len(t or b"") for t in texts]), "n_tokens": np.diff(sums[ends]) + np.array(taken, np.int64)}
 
         return count
 
