@@ -13,6 +13,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from flowlens.functions import sparse_spectra
+from flowlens.operators.clusters import with_clusters
 from flowlens.plans import pattern_jobs
 from flowlens.schemas import TRANSFER_FIELDS
 
@@ -159,3 +160,50 @@ def test_long_spectrogram_has_every_frame_and_bin(spark, sf0001):
         rows = rows.sort_values(["frame", "bin"])["magnitude"].to_numpy().reshape(151, 30)
         for frame in (0, 60, 150):
             assert np.allclose(rows[frame], direct(signal[frame : frame + 30], range(30)), atol=1e-5)
+
+
+def profile(signal):
+    frames = np.lib.stride_tricks.sliding_window_view(signal, 30)
+    power = (np.abs(np.fft.fft(frames, axis=1)) ** 2).sum(axis=0)[1:16]
+    return power / power.sum()
+
+
+def assert_clustered(points, clusters, distances, k, tolerance):
+    """``k`` clusters, right distances to their means, and no mean clearly nearer."""
+    points, clusters = np.array(points), np.array(clusters)
+    assert len(set(clusters)) == k
+    means = np.array([points[clusters == c].mean(axis=0) for c in sorted(set(clusters))])
+    every = np.linalg.norm(points[:, None] - means, axis=2)
+    own = every[np.arange(len(points)), np.searchsorted(sorted(set(clusters)), clusters)]
+    assert np.allclose(own, distances, atol=1e-7) and (own <= every.min(axis=1) + tolerance).all()
+
+
+@pytest.mark.parametrize("tables", ["sf0001", "odd"])
+def test_rhythm_clusters(spark, request, tables):
+    data_dir = request.getfixturevalue(tables)
+    expected = windows(data_dir, 180)
+    rows = pattern_jobs.account_rhythm_clusters(spark, data_dir).collect()
+    assert {(r.direction, r.account, start(r)) for r in rows} == expected.keys() and len(rows) == len(expected)
+    found = []
+    for r in rows:
+        signal = np.zeros(180)
+        for day, (total, _, _) in expected[r.direction, r.account, start(r)].items():
+            signal[day - start(r)] = total
+        if np.ptp(signal) == 0:
+            assert r.cluster is r.distance is None
+        else:
+            found.append((profile(signal), r.cluster, r.distance))
+    assert_clustered(*zip(*found), 8, 0.002)
+
+
+def test_clusters_of_few_repeated_and_no_points(spark):
+    """Made-up points: more copies than places, fewer places than clusters, none at all."""
+    far = [[float(i), 0.0] for i in range(5)]
+    for points, k in ((far[:1] * 500 + far[1:], 5), (far * 3, 8), (far[:1] * 9, 2), ([], 3)):
+        table = spark.createDataFrame([(p,) for p in [*points, None]], "p array<double>")
+        rows = with_clusters(table, "p", 2, k, 0.001).collect()
+        assert len(rows) == len(points) + 1
+        assert all(r.cluster is r.distance is None for r in rows if r.p is None)
+        if points:
+            known = [r for r in rows if r.p is not None]
+            assert_clustered(*zip(*known), min(k, len({tuple(p) for p in points})), 0.001)
