@@ -109,23 +109,3 @@ def period_totals(history: Column, window_start: Column, size: int, period_ms: i
         return F.floor((F.unix_millis(e["period_start"]) - start_ms) / F.lit(period_ms))
 
     return scatter(history, size, slot, required=("total",))
-
-
-def slot_signal(slots: list, size: int) -> Column:
-    """Signal array from per-slot aggregate columns (None for a slot that is
-    never set); unset or empty slots are 0.
-
-    The array is wrapped in ``slice``: Catalyst treats a bare array constructor
-    as cheap and would inline it into every element access of a consumer (the
-    spectrogram reads each sample many times), rebuilding it per access.
-    """
-    built = F.array(*[F.lit(0.0) if c is None else F.coalesce(c, F.lit(0.0)) for c in slots[:size]])
-    return F.slice(built, 1, size)
-
-
-def last_per_slot(value: Column, slot: Column, order: Column, size: int) -> list:
-    """Aggregate columns for a signal built inside a ``groupBy``: slot i gets
-    ``value`` of the row with the latest ``order`` among rows whose ``slot`` is
-    i. ``max_by`` skips rows whose ordering is null, so each aggregate sees
-    only its own slot's rows; all of them are fixed-size hash aggregates."""
-    return [F.max_by(value, F.when(slot == F.lit(i), order)) for i in range(size)]

@@ -8,7 +8,7 @@ an unbounded group in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flowlens.functions.timecols import tumbling
@@ -41,6 +41,14 @@ def histories(activity: DataFrame, length: str, keys=KEY) -> DataFrame:
     )
 
 
+def window_days(daily: DataFrame, length: str, slot: Column, keys=KEY, value: str = "total") -> DataFrame:
+    """The active days of each key and window: ``days`` lists their ``slot`` and
+    ``value`` in day order. ``slot`` may use the column ``w``, the window."""
+    day = F.struct(F.col("window_start").alias("day"), slot.cast("int").alias("slot"), F.col(value).alias("value"))
+    rows = daily.withColumn("w", tumbling(F.col("window_start"), length)).groupBy(*keys, "w").agg(F.sort_array(F.collect_list(day)).alias("days"))
+    return rows.select(*keys, F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "days")
+
+
 def newest_by_offset(df: DataFrame, keys, order: str = "log_offset") -> DataFrame:
     """Keep the row with the highest ``order`` per key.
 

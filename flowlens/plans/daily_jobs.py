@@ -11,10 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowlens.functions import timecols as T
-from flowlens.operators import features, history, lateness, revisions
+from flowlens.operators import history, lateness, revisions
 from flowlens.operators.legs import direction_of_topic
-from flowlens.plans.history_jobs import SIGNAL_LENGTH, TOPOLOGY_FRAME, TOPOLOGY_OVERLAP
-from flowlens.plans.transfer_jobs import calendar_signals
+from flowlens.plans.history_jobs import TOPOLOGY_FRAME, TOPOLOGY_OVERLAP
+from flowlens.plans.transfer_jobs import calendar_features
 from flowlens.sources import logs
 
 # Daily roll-up topics and the direction each carries.
@@ -45,9 +45,7 @@ def daily_aggregates_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spectral features per account and 30-day window from the finished daily
     roll-ups rather than from raw transfers."""
     days = newest_days(spark, data_dir, required=["total", "last_ts"])
-    sig = calendar_signals(days)
-    out = features.features(sig, "signal", SIGNAL_LENGTH, TOPOLOGY_FRAME, TOPOLOGY_OVERLAP)
-    return out.select("direction", "account", "window_start", "window_end", "mean", "stddev", "skewness", "kurtosis")
+    return calendar_features(days, TOPOLOGY_FRAME, TOPOLOGY_OVERLAP)
 
 
 def daily_batch(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,22 +95,14 @@ def late_daily_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def aggregate_event_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Event time of every daily roll-up (its ``last_ts``) and every history
     revision (the latest ``last_ts`` among its entries, wherever it stands)."""
-    days = logs.distinct_positions(logs.daily_aggregates(spark, data_dir), ["account", "topic", "last_ts"])
-    lists = logs.distinct_positions(logs.history_revisions(spark, data_dir), ["account", "topic", "history"])
-    return days.select(
-        F.lit("daily_aggregates").alias("source"),
-        "log_partition",
-        "log_offset",
-        "account",
-        "topic",
-        F.col("last_ts").alias("event_time"),
-    ).unionByName(
-        lists.select(
-            F.lit("history_revisions").alias("source"),
-            "log_partition",
-            "log_offset",
-            "account",
-            "topic",
-            F.array_max(F.col("history.last_ts")).alias("event_time"),
-        )
+    latest = F.array_max(F.col("history.last_ts"))
+    sources = {
+        "daily_aggregates": logs.daily_aggregates(spark, data_dir).withColumn("event_time", F.col("last_ts")),
+        # Taken before copies are removed, so that no list enters the exchange.
+        "history_revisions": logs.history_revisions(spark, data_dir).withColumn("event_time", latest),
+    }
+    columns = ["log_partition", "log_offset", "account", "topic", "event_time"]
+    days, lists = (
+        logs.distinct_positions(log, columns).select(F.lit(name).alias("source"), *columns) for name, log in sources.items()
     )
+    return days.unionByName(lists)

@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from flowlens.functions import signals, spectral
+from flowlens.functions import spectral
 from flowlens.functions import timecols as T
 from flowlens.functions.routes import route
-from flowlens.operators import activity, features, history
+from flowlens.operators import activity, history
 from flowlens.operators import legs as L
 from flowlens.operators.validation import rejected_transfers
 from flowlens.plans.history_jobs import DEMO_FRAME, DEMO_OVERLAP, SIGNAL_LENGTH, TOPOLOGY_FRAME, TOPOLOGY_OVERLAP
@@ -35,41 +35,24 @@ def daily_histories(spark: SparkSession, data_dir: str, window: str = T.DAYS_30)
     return history.histories(daily_activity(spark, data_dir), window)
 
 
-def calendar_signals(daily: DataFrame, window: str = T.DAYS_30, size: int = SIGNAL_LENGTH) -> DataFrame:
-    """The calendar signal of each direction, account and window, built inside
-    the window aggregation: slot d holds the total of the window's latest day
-    whose ``last_ts`` falls on day of month d (days 30 and 31 fall off, slot 0
-    stays 0). No list is collected; the slots are fixed-size aggregates."""
-    w = T.tumbling(F.col("window_start"), window)
-    slot = F.dayofmonth(F.col("last_ts"))
-    aggs = signals.last_per_slot(F.col("total"), slot, F.col("window_start"), size)
-    grouped = daily.groupBy("direction", "account", w.alias("w")).agg(
-        *[a.alias(f"_x{i}") for i, a in enumerate(aggs) if i > 0]
-    )
-    slots = [None, *[F.col(f"_x{i}") for i in range(1, size)]]
-    return grouped.select(
-        "direction",
-        "account",
-        F.col("w.start").alias("window_start"),
-        F.col("w.end").alias("window_end"),
-        signals.slot_signal(slots, size).alias("signal"),
-    )
-
-
-def _calendar_features(spark, data_dir, frame: int, overlap: int) -> DataFrame:
-    sig = calendar_signals(daily_activity(spark, data_dir))
-    return features.features(sig, "signal", SIGNAL_LENGTH, frame, overlap).select(*FEATURE_COLUMNS)
+def calendar_features(daily: DataFrame, frame: int, overlap: int) -> DataFrame:
+    """Spectral features of the calendar signal of each direction, account and 30-day
+    window: slot d holds the total of the window's latest day whose ``last_ts`` falls
+    on day of month d (days 30 and 31 fall off, slot 0 stays 0)."""
+    windows = history.window_days(daily, T.DAYS_30, F.dayofmonth("last_ts"))
+    stats = spectral.numpy_moments_of_entries(F.col("days.slot"), F.col("days.value"), SIGNAL_LENGTH, frame, overlap)
+    return windows.withColumn("stats", stats).select("direction", "account", "window_start", "window_end", "stats.*").select(*FEATURE_COLUMNS)
 
 
 def account_spectral_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """From raw transfers to per-account, per-30-day-window spectral features of
     daily totals (frame 30, overlap 29), for income and outcome."""
-    return _calendar_features(spark, data_dir, TOPOLOGY_FRAME, TOPOLOGY_OVERLAP)
+    return calendar_features(daily_activity(spark, data_dir), TOPOLOGY_FRAME, TOPOLOGY_OVERLAP)
 
 
 def account_spectral_features_w10(spark: SparkSession, data_dir: str) -> DataFrame:
     """The account spectral features at frame 10, overlap 9: 21 frames of 10 bins."""
-    return _calendar_features(spark, data_dir, DEMO_FRAME, DEMO_OVERLAP)
+    return calendar_features(daily_activity(spark, data_dir), DEMO_FRAME, DEMO_OVERLAP)
 
 
 LONG_SIGNAL_LENGTH = 180
@@ -172,19 +155,27 @@ def transfer_type_volume_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily transfer volume per route: transfers, amount moved, and exact
     numbers of distinct senders and receivers.
 
-    The two distinct counts plan as an expand and a two-level aggregation keyed
-    by the counted account, so a day and route with many transfers is spread
-    over many tasks before the final, small aggregation.
+    Each transfer gives a row for its sender, which carries the amount, and one for
+    its receiver. They are added up by account first, so that a day and route with
+    many transfers is spread over many tasks before the final, small aggregation.
     """
     rows = valid_distinct_transfers(spark, data_dir, ["ts", "type", "amount", "name_orig", "name_dest"])
     day = T.tumbling(T.to_millis(F.col("ts")), T.DAY)
-    agg = rows.groupBy(day.alias("day"), route(F.col("type")).alias("route")).agg(
-        F.count(F.lit(1)).alias("transfers"),
-        F.sum("amount").alias("amount"),
-        F.countDistinct("name_orig").alias("senders"),
-        F.countDistinct("name_dest").alias("receivers"),
+    sides = F.inline(
+        F.array(
+            F.struct(F.lit(True).alias("sends"), F.col("name_orig").alias("account"), F.col("amount").alias("moved")),
+            F.struct(F.lit(False).alias("sends"), F.col("name_dest").alias("account"), F.lit(0.0).alias("moved")),
+        )
+    )
+    keys = ["day", "route"]
+    accounts = rows.select(day["start"].alias("day"), route(F.col("type")).alias("route"), sides)
+    accounts = accounts.groupBy(*keys, "sends", "account").agg(F.count(F.lit(1)).alias("legs"), F.sum("moved").alias("moved"))
+    return accounts.groupBy(F.col("day").alias("day_start"), "route").agg(
+        F.sum(F.when(F.col("sends"), F.col("legs"))).alias("transfers"),
+        F.sum("moved").alias("amount"),
+        F.count_if("sends").alias("senders"),
+        F.count_if(~F.col("sends")).alias("receivers"),
     )
-    return agg.select(F.col("day.start").alias("day_start"), "route", "transfers", "amount", "senders", "receivers")
 
 
 def calendar_slot_loss(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -220,26 +211,20 @@ def replayed_transfers_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Transaction ids published at more than one log position: how often, over
     what arrival span, and whether all copies carry the same content.
 
-    Content agrees exactly when the smallest and largest content struct are
-    equal (null equal to null), so one hash aggregate with partial aggregation
-    answers it; a replay-heavy id sends one partial row per task.
+    Copies are compared by a 64-bit hash of their content, which also tells which
+    fields are null. Only copies of the same id are compared with each other, so a
+    log of a trillion ids would hold a false match less than once in a million runs.
     """
-    rows = logs.distinct_positions(logs.transfers(spark, data_dir), [*TRANSFER_FIELDS, "ingest_ts"])
-    content = F.struct(*[F.col(c) for c in CONTENT_FIELDS])
-    agg = rows.groupBy("transaction_id").agg(
+    content = F.xxhash64(*CONTENT_FIELDS, F.array(*[F.isnull(c) for c in CONTENT_FIELDS]))
+    narrow = logs.transfers(spark, data_dir).withColumn("content", content)
+    rows = logs.distinct_positions(narrow, ["transaction_id", "ingest_ts", "content"])
+    found = rows.groupBy("transaction_id").agg(
         F.count(F.lit(1)).alias("positions"),
         F.min("ingest_ts").alias("first_ingest_ts"),
         F.max("ingest_ts").alias("last_ingest_ts"),
-        F.min(content).alias("_lo"),
-        F.max(content).alias("_hi"),
-    )
-    return agg.filter(F.col("positions") >= 2).select(
-        "transaction_id",
-        "positions",
-        "first_ingest_ts",
-        "last_ingest_ts",
-        F.col("_lo").eqNullSafe(F.col("_hi")).alias("same_content"),
+        (F.min("content") == F.max("content")).alias("same_content"),
     )
+    return found.where("positions >= 2")
 
 
 def route_legs_by_type(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -38,8 +38,10 @@ def shared_dir(spark: SparkSession) -> str:
             raise RuntimeError(
                 f"{CHECKPOINT_KEY} is not set; point it at shared storage"
             )
-        value = tempfile.mkdtemp(prefix="flowlens-")
-        spark.conf.set(CHECKPOINT_KEY, value)
+        # The setting can't change once Spark runs; the context remembers the folder.
+        if spark.sparkContext.getCheckpointDir() is None:
+            spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="flowlens-"))
+        value = spark.sparkContext.getCheckpointDir()
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(value)
     return value.rstrip("/")
