@@ -124,20 +124,22 @@ def with_fingerprints(docs: DataFrame, size: int, text: str, keep: list[str]) ->
 def near_duplicates(docs: DataFrame, size: int = 4, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
     """Fingerprints of whole texts and the groups that near ones form.
 
-    Returns ``doc_id`` (long), ``fingerprint`` (long) and ``component_id``, the
-    smallest id reachable over fingerprints at most ``DISTANCE`` bits apart. Equal
-    texts have equal fingerprints, and so have all texts without words, null ones
-    included. Rows without an id keep a null one; they belong to the group of
-    their fingerprint, and where no row of a group has an id it has none either.
+    Returns ``doc_id``, ``fingerprint`` (long) and ``component_id``, the smallest id
+    reachable over fingerprints at most ``DISTANCE`` bits apart. Ids may be numbers or
+    text. Equal texts have equal fingerprints, and so have all texts without words,
+    null ones included. Rows without an id link like any other, but give a group no
+    name; where no row of a group has an id, ``component_id`` is null.
     """
     spark, path = docs.sparkSession, run_dir(docs.sparkSession, "fingerprints")
     found = with_fingerprints(docs, size, text, [doc_id])
-    found.select(F.col("document")[doc_id].cast("long").alias("doc_id"), "fingerprint").write.parquet(path)
+    found.select(F.col("document")[doc_id].alias("doc_id"), "fingerprint").write.parquet(path)
     found = spark.read.parquet(path)
-    prints = found.where("doc_id IS NOT NULL").groupBy(F.col("fingerprint").alias("print")).agg(F.min("doc_id").alias("node"))
-    groups = components(near_links(prints))
-    classes = prints.join(groups, "node", "left").select(
-        F.col("print").alias("fingerprint"), F.coalesce("component", "node").alias("component_id")
+    prints = found.groupBy(F.col("fingerprint").alias("node")).agg(F.min("doc_id").alias("least"))
+    groups = components(near_links(prints.select("node", F.col("node").alias("print"))))
+    names = groups.join(prints, "node").groupBy("component").agg(F.min("least").alias("name"))
+    linked = groups.join(names, "component").select("node", "name")
+    classes = prints.join(linked, "node", "left").select(
+        F.col("node").alias("fingerprint"), F.coalesce("name", "least").alias("component_id")
     )
     return found.join(classes, "fingerprint", "left").select("doc_id", "fingerprint", "component_id")
 

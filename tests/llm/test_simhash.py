@@ -66,6 +66,15 @@ def test_documents(spark, frame, prose):
     assert near_duplicates(frame(["a"]).limit(0)).count() == 0
 
 
+def test_ids_of_text_missing_and_repeated(spark, prose):
+    """Made-up documents, some without an id and some that share one."""
+    long = prose(3, 400, 5000)
+    rows = [("b", long), ("a", long), (None, long), ("c", "one"), ("c", "one"), (None, "two"), ("d", None)]
+    found = near_duplicates(spark.createDataFrame(rows, "doc_id string, text string")).collect()
+    want = [("b", "a"), ("a", "a"), (None, "a"), ("c", "c"), ("c", "c"), (None, None), ("d", "d")]
+    assert sorted(((r.doc_id, r.component_id) for r in found), key=str) == sorted(want, key=str)
+
+
 def test_components_of_chains_and_stars(spark):
     edges = [(i, i + 1) for i in range(0, 60)] + [(100, i) for i in range(101, 150)] + [(7, 7), (200, 199), (199, 200)]
     got = {r.node: r.component for r in components(spark.createDataFrame(edges, "a long, b long")).collect()}
