@@ -71,3 +71,16 @@ def test_postings_lose_nothing():
     a, r, s = index.join(anchors, allowed, least)
     expected = allowed & (scores >= least[:, None])
     assert set(zip(a, r)) == set(zip(*np.nonzero(expected))) and np.array_equal(s, scores[a, r])
+
+
+def test_high_thresholds_keep_close_rows():
+    """Made-up vectors: some are nearly the anchor, and all others drop out on the way."""
+    rng = np.random.default_rng(3)
+    anchor = np.floor(rng.normal(0, 60, 64))
+    rows = np.floor(np.concatenate([anchor + rng.normal(0, 5, (20, 64)), rng.normal(0, 60, (300, 64))]))
+    scores = rows @ anchor
+    for share in (0.5, 0.7, 0.9, 0.95):
+        low = share * (anchor @ anchor)
+        index = hard_negatives.Postings(rows, low / np.linalg.norm(anchor))
+        _, found, _ = index.join(anchor[None], np.ones((1, len(rows)), bool), np.array([low]))
+        assert len(found) >= 10 and set(found) == set(np.nonzero(scores >= low)[0])
