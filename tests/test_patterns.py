@@ -9,6 +9,7 @@ from datetime import UTC, datetime, timedelta
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
@@ -162,6 +163,23 @@ def test_long_spectrogram_has_every_frame_and_bin(spark, sf0001):
             assert np.allclose(rows[frame], direct(signal[frame : frame + 30], range(30)), atol=1e-5)
 
 
+@pytest.mark.parametrize("frame", [30, 7])
+def test_many_signals_leave_in_small_batches(frame):
+    """Made-up signals: 5,000 that come in one batch, whose spectra would fill 180 MB."""
+    slots, values = [[i % 180, (7 * i + 1) % 180] for i in range(5000)], [[1.0 + i, 2.5] for i in range(5000)]
+    batch = pa.RecordBatch.from_pydict({"id": list(range(5000)), "slots": slots, "values": values})
+    seen = 0
+    for found in sparse_spectra.in_spectra(iter([batch]), 180, frame):
+        assert found.nbytes < 4_000_000
+        assert found["id"].to_pylist() == list(range(seen, seen + found.num_rows))
+        signal = np.zeros(180)
+        signal[slots[seen]] = values[seen]
+        expected = [direct(signal[t : t + frame], range(frame)) for t in range(181 - frame)]
+        assert np.allclose(found["magnitudes"][0].as_py(), np.ravel(expected), atol=1e-6)
+        seen += found.num_rows
+    assert seen == 5000
+
+
 def profile(signal):
     frames = np.lib.stride_tricks.sliding_window_view(signal, 30)
     power = (np.abs(np.fft.fft(frames, axis=1)) ** 2).sum(axis=0)[1:16]
